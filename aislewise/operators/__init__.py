@@ -1,0 +1,9 @@
+"""Relational building blocks the analyses share: rollups with a hierarchy
+level, exact top-k per group that survives skewed groups, and neighbour
+periods within a series."""
+
+from aislewise.operators.hierarchy import rank_within_parent, rollup_levels
+from aislewise.operators.periods import with_neighbours
+from aislewise.operators.topk import top_k_per_group
+
+__all__ = ["rank_within_parent", "rollup_levels", "top_k_per_group", "with_neighbours"]

@@ -3,11 +3,30 @@ exists.  The benchmark runs and the tests walk this index."""
 
 from __future__ import annotations
 
+from aislewise.plans import hierarchies as hi
+from aislewise.plans import shoppers as sh
 from aislewise.plans import store_reports as sr
 
 ANALYSES = {
     "brand_sales": (sr.brand_sales, sr.BRAND_SALES_SQL),
     "category_sales": (sr.category_sales, sr.CATEGORY_SALES_SQL),
+    "store_weekday_sales": (sr.store_weekday_sales, sr.STORE_WEEKDAY_SALES_SQL),
+    "quantity_band_metric": (sr.quantity_band_metric, sr.QUANTITY_BAND_METRIC_SQL),
+    "list_price_bands": (sr.list_price_bands, sr.LIST_PRICE_BANDS_SQL),
+    "half_hour_count": (sr.half_hour_count, sr.HALF_HOUR_COUNT_SQL),
+    "half_hour_traffic": (sr.half_hour_traffic, sr.HALF_HOUR_TRAFFIC_SQL),
+    "am_pm_ratio": (sr.am_pm_ratio, sr.AM_PM_RATIO_SQL),
+    "basket_size": (sh.basket_size, sh.BASKET_SIZE_SQL),
+    "monday_tickets": (sh.monday_tickets, sh.MONDAY_TICKETS_SQL),
+    "out_of_town_tickets": (sh.out_of_town_tickets, sh.OUT_OF_TOWN_TICKETS_SQL),
+    "out_of_zip_brands": (sh.out_of_zip_brands, sh.OUT_OF_ZIP_BRANDS_SQL),
+    "premium_item_states": (sh.premium_item_states, sh.PREMIUM_ITEM_STATES_SQL),
+    "slow_sellers": (sh.slow_sellers, sh.SLOW_SELLERS_SQL),
+    "hierarchy_rank": (hi.hierarchy_rank, hi.HIERARCHY_RANK_SQL),
+    "state_county_profit_rank": (hi.state_county_profit_rank, hi.STATE_COUNTY_PROFIT_RANK_SQL),
+    "top_rollup_cells": (hi.top_rollup_cells, hi.TOP_ROLLUP_CELLS_SQL),
+    "inventory_rollup": (hi.inventory_rollup, hi.INVENTORY_ROLLUP_SQL),
+    "best_worst_items": (hi.best_worst_items, hi.BEST_WORST_ITEMS_SQL),
 }
 
 
