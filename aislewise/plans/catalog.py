@@ -4,6 +4,7 @@ exists.  The benchmark runs and the tests walk this index."""
 from __future__ import annotations
 
 from aislewise.plans import hierarchies as hi
+from aislewise.plans import periods as pe
 from aislewise.plans import shoppers as sh
 from aislewise.plans import store_reports as sr
 
@@ -27,6 +28,15 @@ ANALYSES = {
     "top_rollup_cells": (hi.top_rollup_cells, hi.TOP_ROLLUP_CELLS_SQL),
     "inventory_rollup": (hi.inventory_rollup, hi.INVENTORY_ROLLUP_SQL),
     "best_worst_items": (hi.best_worst_items, hi.BEST_WORST_ITEMS_SQL),
+    "class_revenue_share": (pe.class_revenue_share, pe.CLASS_REVENUE_SHARE_SQL),
+    "period_deviation": (pe.period_deviation, pe.PERIOD_DEVIATION_SQL),
+    "brand_store_month_deviation": (pe.brand_store_month_deviation, pe.BRAND_STORE_MONTH_DEVIATION_SQL),
+    "monthly_outliers": (pe.monthly_outliers, pe.MONTHLY_OUTLIERS_SQL),
+    "call_center_monthly_outliers": (pe.call_center_monthly_outliers, pe.CALL_CENTER_MONTHLY_OUTLIERS_SQL),
+    "cumulative_crossover": (pe.cumulative_crossover, pe.CUMULATIVE_CROSSOVER_SQL),
+    "weekday_yoy": (pe.weekday_yoy, pe.WEEKDAY_YOY_SQL),
+    "store_weekday_yoy": (pe.store_weekday_yoy, pe.STORE_WEEKDAY_YOY_SQL),
+    "county_growth": (pe.county_growth, pe.COUNTY_GROWTH_SQL),
 }
 
 
