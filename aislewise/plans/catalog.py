@@ -3,6 +3,7 @@ exists.  The benchmark runs and the tests walk this index."""
 
 from __future__ import annotations
 
+from aislewise.plans import channels as ch
 from aislewise.plans import hierarchies as hi
 from aislewise.plans import periods as pe
 from aislewise.plans import shoppers as sh
@@ -37,6 +38,17 @@ ANALYSES = {
     "weekday_yoy": (pe.weekday_yoy, pe.WEEKDAY_YOY_SQL),
     "store_weekday_yoy": (pe.store_weekday_yoy, pe.STORE_WEEKDAY_YOY_SQL),
     "county_growth": (pe.county_growth, pe.COUNTY_GROWTH_SQL),
+    "all_channel_sales": (ch.all_channel_sales, ch.ALL_CHANNEL_SALES_SQL),
+    "null_key_sales": (ch.null_key_sales, ch.NULL_KEY_SALES_SQL),
+    "mealtime_sales": (ch.mealtime_sales, ch.MEALTIME_SALES_SQL),
+    "balanced_items": (ch.balanced_items, ch.BALANCED_ITEMS_SQL),
+    "cross_channel_rollup": (ch.cross_channel_rollup, ch.CROSS_CHANNEL_ROLLUP_SQL),
+    "channel_overlap": (ch.channel_overlap, ch.CHANNEL_OVERLAP_SQL),
+    "all_channel_customers": (ch.all_channel_customers, ch.ALL_CHANNEL_CUSTOMERS_SQL),
+    "store_only_customers": (ch.store_only_customers, ch.STORE_ONLY_CUSTOMERS_SQL),
+    "hot_customer_share": (ch.hot_customer_share, ch.HOT_CUSTOMER_SHARE_SQL),
+    "web_store_growth": (ch.web_store_growth, ch.WEB_STORE_GROWTH_SQL),
+    "catalog_growth": (ch.catalog_growth, ch.CATALOG_GROWTH_SQL),
 }
 
 
