@@ -54,3 +54,7 @@ ANALYSES = {
 
 def analysis_names() -> list[str]:
     return sorted(ANALYSES)
+
+# Pipeline, quality, streaming and sketch jobs: name -> (function of
+# (spark, root), name of a SQL constant beside it or None).
+JOBS: dict = {}
