@@ -6,6 +6,7 @@ from __future__ import annotations
 from aislewise.plans import channels as ch
 from aislewise.plans import hierarchies as hi
 from aislewise.plans import periods as pe
+from aislewise.plans import returns as rt
 from aislewise.plans import shoppers as sh
 from aislewise.plans import store_reports as sr
 
@@ -49,6 +50,15 @@ ANALYSES = {
     "hot_customer_share": (ch.hot_customer_share, ch.HOT_CUSTOMER_SHARE_SQL),
     "web_store_growth": (ch.web_store_growth, ch.WEB_STORE_GROWTH_SQL),
     "catalog_growth": (ch.catalog_growth, ch.CATALOG_GROWTH_SQL),
+    "high_store_returners": (rt.high_store_returners, rt.HIGH_STORE_RETURNERS_SQL),
+    "high_web_returners": (rt.high_web_returners, rt.HIGH_WEB_RETURNERS_SQL),
+    "return_lag_buckets": (rt.return_lag_buckets, rt.RETURN_LAG_BUCKETS_SQL),
+    "net_sales_by_reason": (rt.net_sales_by_reason, rt.NET_SALES_BY_REASON_SQL),
+    "return_repurchase_stats": (rt.return_repurchase_stats, rt.RETURN_REPURCHASE_STATS_SQL),
+    "return_repurchase_totals": (rt.return_repurchase_totals, rt.RETURN_REPURCHASE_TOTALS_SQL),
+    "returned_color_spend": (rt.returned_color_spend, rt.RETURNED_COLOR_SPEND_SQL),
+    "web_split_shipments": (rt.web_split_shipments, rt.WEB_SPLIT_SHIPMENTS_SQL),
+    "returned_split_shipments": (rt.returned_split_shipments, rt.RETURNED_SPLIT_SHIPMENTS_SQL),
 }
 
 
