@@ -4,10 +4,12 @@ exists.  The benchmark runs and the tests walk this index."""
 from __future__ import annotations
 
 from aislewise.plans import channels as ch
+from aislewise.plans import geography as ge
 from aislewise.plans import hierarchies as hi
 from aislewise.plans import periods as pe
 from aislewise.plans import returns as rt
 from aislewise.plans import shoppers as sh
+from aislewise.plans import stock as st
 from aislewise.plans import store_reports as sr
 
 ANALYSES = {
@@ -59,6 +61,18 @@ ANALYSES = {
     "returned_color_spend": (rt.returned_color_spend, rt.RETURNED_COLOR_SPEND_SQL),
     "web_split_shipments": (rt.web_split_shipments, rt.WEB_SPLIT_SHIPMENTS_SQL),
     "returned_split_shipments": (rt.returned_split_shipments, rt.RETURNED_SPLIT_SHIPMENTS_SQL),
+    "stocked_items": (st.stocked_items, st.STOCKED_ITEMS_SQL),
+    "inventory_shift": (st.inventory_shift, st.INVENTORY_SHIFT_SQL),
+    "inventory_volatility": (st.inventory_volatility, st.INVENTORY_VOLATILITY_SQL),
+    "ship_lag_buckets": (st.ship_lag_buckets, st.SHIP_LAG_BUCKETS_SQL),
+    "excess_discount": (st.excess_discount, st.EXCESS_DISCOUNT_SQL),
+    "revenue_segments": (ge.revenue_segments, ge.REVENUE_SEGMENTS_SQL),
+    "preferred_zip_profit": (ge.preferred_zip_profit, ge.PREFERRED_ZIP_PROFIT_SQL),
+    "catalog_zip_sales": (ge.catalog_zip_sales, ge.CATALOG_ZIP_SALES_SQL),
+    "web_zip_sales": (ge.web_zip_sales, ge.WEB_ZIP_SALES_SQL),
+    "matching_products": (ge.matching_products, ge.MATCHING_PRODUCTS_SQL),
+    "best_customer_sales": (ge.best_customer_sales, ge.BEST_CUSTOMER_SALES_SQL),
+    "best_customer_names": (ge.best_customer_names, ge.BEST_CUSTOMER_NAMES_SQL),
 }
 
 
