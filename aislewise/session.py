@@ -18,7 +18,6 @@ DEFAULT_CONF = {
     # threshold and falls back to a shuffled join above it.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
