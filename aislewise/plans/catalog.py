@@ -81,4 +81,14 @@ def analysis_names() -> list[str]:
 
 # Pipeline, quality, streaming and sketch jobs: name -> (function of
 # (spark, root), name of a SQL constant beside it or None).
-JOBS: dict = {}
+def _jobs():
+    from aislewise.plans import pipeline, quality
+    return {
+        "write_delimited_chunks": (pipeline.write_delimited_chunks, None),
+        "table_report": (quality.table_report, None),
+        "check_primary_keys": (quality.check_primary_keys, "CHECK_PRIMARY_KEYS_SQL"),
+        "check_foreign_keys": (quality.check_foreign_keys, "CHECK_FOREIGN_KEYS_SQL"),
+    }
+
+
+JOBS: dict = _jobs()
