@@ -83,13 +83,14 @@ def analysis_names() -> list[str]:
 # (spark, root), name of a SQL constant beside it or None).
 def _jobs():
     from aislewise.plans import pipeline, quality, sketches
-    from aislewise.streaming import running
+    from aislewise.streaming import matching, running
     return {
         "approx_distinct_customers": (sketches.approx_distinct_customers, None),
         "approx_price_quantiles": (sketches.approx_price_quantiles, None),
         "frequent_items": (sketches.frequent_items, "FREQUENT_ITEMS_SQL"),
         "streaming_store_revenue": (running.streaming_store_revenue, "STREAMING_STORE_REVENUE_SQL"),
         "streaming_stock_levels": (running.streaming_stock_levels, "STREAMING_STOCK_LEVELS_SQL"),
+        "streaming_return_matching": (matching.streaming_return_matching, "STREAMING_RETURN_MATCHING_SQL"),
         "write_delimited_chunks": (pipeline.write_delimited_chunks, None),
         "table_report": (quality.table_report, None),
         "check_primary_keys": (quality.check_primary_keys, "CHECK_PRIMARY_KEYS_SQL"),
