@@ -6,6 +6,8 @@ from __future__ import annotations
 from aislewise.plans import channels as ch
 from aislewise.plans import geography as ge
 from aislewise.plans import hierarchies as hi
+from aislewise.plans import ledgers as lg
+from aislewise.plans import profiles as pr
 from aislewise.plans import periods as pe
 from aislewise.plans import returns as rt
 from aislewise.plans import shoppers as sh
@@ -73,6 +75,19 @@ ANALYSES = {
     "matching_products": (ge.matching_products, ge.MATCHING_PRODUCTS_SQL),
     "best_customer_sales": (ge.best_customer_sales, ge.BEST_CUSTOMER_SALES_SQL),
     "best_customer_names": (ge.best_customer_names, ge.BEST_CUSTOMER_NAMES_SQL),
+    "channel_ledger": (lg.channel_ledger, lg.CHANNEL_LEDGER_SQL),
+    "channel_summary": (lg.channel_summary, lg.CHANNEL_SUMMARY_SQL),
+    "declining_products": (lg.declining_products, lg.DECLINING_PRODUCTS_SQL),
+    "worst_return_ratios": (lg.worst_return_ratios, lg.WORST_RETURN_RATIOS_SQL),
+    "store_loyalty": (lg.store_loyalty, lg.STORE_LOYALTY_SQL),
+    "warehouse_months": (lg.warehouse_months, lg.WAREHOUSE_MONTHS_SQL),
+    "multichannel_profile": (pr.multichannel_profile, pr.MULTICHANNEL_PROFILE_SQL),
+    "store_only_profile": (pr.store_only_profile, pr.STORE_ONLY_PROFILE_SQL),
+    "catalog_geo_rollup": (pr.catalog_geo_rollup, pr.CATALOG_GEO_ROLLUP_SQL),
+    "item_state_rollup": (pr.item_state_rollup, pr.ITEM_STATE_ROLLUP_SQL),
+    "income_band_customers": (pr.income_band_customers, pr.INCOME_BAND_CUSTOMERS_SQL),
+    "cross_channel_yoy": (ch.cross_channel_yoy, ch.CROSS_CHANNEL_YOY_SQL),
+    "stock_shortfalls": (st.stock_shortfalls, st.STOCK_SHORTFALLS_SQL),
 }
 
 

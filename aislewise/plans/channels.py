@@ -619,3 +619,67 @@ WHERE s1.sale_type = 's' AND c1.sale_type = 'c' AND w1.sale_type = 'w'
 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
 LIMIT 100
 """
+
+
+def _week_days(wh, year, month, day):
+    """Calendar days of the week holding (year, month, day)."""
+    dd = wh.dim("date_dim")
+    week = dd.where((F.col("d_year") == year) & (F.col("d_moy") == month) & (F.col("d_dom") == day)) \
+        .select("d_week_seq")
+    return dd.join(F.broadcast(week), "d_week_seq", "left_semi").select("d_date_sk")
+
+
+@analysis
+def cross_channel_yoy(wh, year=1998, month=12, day=16):
+    """Store sales of product groups sold in all three channels over three
+    years and above the average line value, in the week of (year + 1,
+    month, day) beside the same week of ``year``."""
+    cross_items, avg_value = _cross_channel_base(wh, year)
+    items = wh.dim("item").select("i_item_sk", "i_brand_id", "i_class_id", "i_category_id")
+
+    def week_sales(days, prefix):
+        return (wh.store_sales.select("ss_sold_date_sk", "ss_item_sk", "ss_quantity", "ss_list_price")
+                .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left_semi")
+                .join(cross_items, F.col("ss_item_sk") == F.col("i_item_sk"), "left_semi")
+                .join(items, F.col("ss_item_sk") == F.col("i_item_sk"))
+                .groupBy("i_brand_id", "i_class_id", "i_category_id")
+                .agg(F.sum(F.col("ss_quantity") * F.col("ss_list_price")).alias("sales"),
+                     F.count(F.lit(1)).alias("number_sales"))
+                .where(F.col("sales") > avg_value)
+                .select(F.lit("store").alias(f"{prefix}_channel"), F.col("i_brand_id").alias(f"{prefix}_brand"),
+                        F.col("i_class_id").alias(f"{prefix}_class"), F.col("i_category_id").alias(f"{prefix}_category"),
+                        F.col("sales").alias(f"{prefix}_sales"), F.col("number_sales").alias(f"{prefix}_number_sales")))
+
+    this_year = week_sales(_week_days(wh, year + 1, month, day), "ty")
+    last_year = week_sales(_week_days(wh, year, month, day), "ly")
+    return (this_year.join(last_year, (F.col("ty_brand") == F.col("ly_brand")) & (F.col("ty_class") == F.col("ly_class"))
+                           & (F.col("ty_category") == F.col("ly_category")))
+            .orderBy("ty_channel", "ty_brand", "ty_class", "ty_category").limit(100))
+
+
+CROSS_CHANNEL_YOY_SQL = CROSS_CHANNEL_ROLLUP_SQL.split("y AS (")[0] + """
+this_year AS (
+  SELECT 'store' AS channel, i_brand_id, i_class_id, i_category_id,
+         sum(ss_quantity * ss_list_price) AS sales, count(*) AS number_sales
+  FROM store_sales JOIN item ON ss_item_sk = i_item_sk JOIN date_dim ON ss_sold_date_sk = d_date_sk
+  WHERE ss_item_sk IN (SELECT ss_item_sk FROM cross_items)
+    AND d_week_seq = (SELECT d_week_seq FROM date_dim WHERE d_year = 1999 AND d_moy = 12 AND d_dom = 16)
+  GROUP BY i_brand_id, i_class_id, i_category_id
+  HAVING sum(ss_quantity * ss_list_price) > (SELECT average_sales FROM avg_sales)),
+last_year AS (
+  SELECT 'store' AS channel, i_brand_id, i_class_id, i_category_id,
+         sum(ss_quantity * ss_list_price) AS sales, count(*) AS number_sales
+  FROM store_sales JOIN item ON ss_item_sk = i_item_sk JOIN date_dim ON ss_sold_date_sk = d_date_sk
+  WHERE ss_item_sk IN (SELECT ss_item_sk FROM cross_items)
+    AND d_week_seq = (SELECT d_week_seq FROM date_dim WHERE d_year = 1998 AND d_moy = 12 AND d_dom = 16)
+  GROUP BY i_brand_id, i_class_id, i_category_id
+  HAVING sum(ss_quantity * ss_list_price) > (SELECT average_sales FROM avg_sales))
+SELECT t.channel AS ty_channel, t.i_brand_id AS ty_brand, t.i_class_id AS ty_class, t.i_category_id AS ty_category,
+       t.sales AS ty_sales, t.number_sales AS ty_number_sales, l.channel AS ly_channel, l.i_brand_id AS ly_brand,
+       l.i_class_id AS ly_class, l.i_category_id AS ly_category, l.sales AS ly_sales,
+       l.number_sales AS ly_number_sales
+FROM this_year t JOIN last_year l ON t.i_brand_id = l.i_brand_id AND t.i_class_id = l.i_class_id
+  AND t.i_category_id = l.i_category_id
+ORDER BY 1, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
+LIMIT 100
+"""
