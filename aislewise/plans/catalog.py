@@ -97,13 +97,14 @@ def analysis_names() -> list[str]:
 # Pipeline, quality, streaming and sketch jobs: name -> (function of
 # (spark, root), name of a SQL constant beside it or None).
 def _jobs():
-    from aislewise.plans import benchmark, pipeline, quality, sketches
+    from aislewise.plans import benchmark, generate, pipeline, quality, sketches
     from aislewise.sources import jdbc
     from aislewise.streaming import matching, running
     return {
         "benchmark_power_run": (benchmark.benchmark_power_run, None),
         "benchmark_throughput_run": (benchmark.benchmark_throughput_run, None),
         "bulk_load_database": (jdbc.bulk_load_database, None),
+        "chunked_generation": (generate.chunked_generation, None),
         "approx_distinct_customers": (sketches.approx_distinct_customers, None),
         "approx_price_quantiles": (sketches.approx_price_quantiles, None),
         "frequent_items": (sketches.frequent_items, "FREQUENT_ITEMS_SQL"),
