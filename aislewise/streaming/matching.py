@@ -1,107 +1,81 @@
 """Match store returns to their sale lines as both tables arrive as streams.
 
-Sales and returns are unioned into one stream keyed by (ticket, item).  A
-stateful function per key keeps the sale dates and return dates seen so far
-and, whenever new rows arrive, emits each new (return, sale) pair exactly
-once, whichever side came first.  A key's state expires on event time, a
-horizon after its latest date (returns come up to 150 days after the sale),
-so the state holds only recent tickets.  Returns are also logged as they
-arrive; returns that never met a sale are the logged returns without a pair.
-Both outputs are written per micro-batch id, so a replay overwrites itself.
+Sale lines and returns meet in Spark's stream-stream join on (ticket, item).
+Each side carries a watermark on its own date, and the join only pairs a
+return dated within ``horizon`` days after its sale (returns come 1 to 150
+days after the sale), so Spark drops a sale from the join state once no
+return can still reach it, and a return once no sale can.  Every pair is
+emitted exactly once, whichever side arrives first.
+
+Rows without a date cannot be placed in time.  Both streams therefore also
+log their (ticket, item, date) keys; when the result is read, pairs with a
+missing date and returns that never met a sale are completed from the logs.
+All outputs are written per micro-batch id, so a replayed batch overwrites
+its own output after a restart.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aislewise.sources import files
 from aislewise.streaming.running import day_of_key, read_stream
 from aislewise.streaming.sinks import batch_writer, run_until_caught_up
 
-PAIR_SCHEMA = "ticket_number bigint, item_sk bigint, sold_date_sk bigint, returned_date_sk bigint"
-STATE_SCHEMA = "sales array<bigint>, returns array<bigint>, sale_nulls bigint, return_nulls bigint"
-DAY_MS = 86_400_000
-
-
-def _pair_function(keep_days: int):
-    """Per-key function emitting new (sale, return) pairs; a key's state
-    expires ``keep_days`` after its latest date."""
-    return lambda key, batches, state: _pairs(key, batches, state, keep_days)
-
-
-def _pairs(key, batches, state, keep_days):
-    """Emit new (sale, return) pairs of one (ticket, item) key."""
-    ticket, item = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        old_sales, old_returns, old_sn, old_rn = state.get
-        old_sales, old_returns = list(old_sales), list(old_returns)
-    else:
-        old_sales, old_returns, old_sn, old_rn = [], [], 0, 0
-    new = pd.concat(list(batches), ignore_index=True)
-    is_sale = new["kind"] == "s"
-    new_sales = new.loc[is_sale, "date_sk"]
-    new_returns = new.loc[~is_sale, "date_sk"]
-    new_s = [int(v) for v in new_sales.dropna()]
-    new_r = [int(v) for v in new_returns.dropna()]
-    new_sn, new_rn = int(new_sales.isna().sum()), int(new_returns.isna().sum())
-    sales = [(d,) for d in old_sales + new_s] + [(None,)] * (old_sn + new_sn)
-    fresh_sales = [(d,) for d in new_s] + [(None,)] * new_sn
-    out = []
-    for r in new_r + [None] * new_rn:
-        out.extend((ticket, item, s, r) for (s,) in sales)
-    for r in old_returns + [None] * old_rn:
-        out.extend((ticket, item, s, r) for (s,) in fresh_sales)
-    state.update((old_sales + new_s, old_returns + new_r, old_sn + new_sn, old_rn + new_rn))
-    latest = max(old_sales + new_s + old_returns + new_r, default=None)
-    horizon = state.getCurrentWatermarkMs()
-    if latest is not None:
-        horizon = max(horizon, (latest - 2440588) * DAY_MS)
-    state.setTimeoutTimestamp(horizon + keep_days * DAY_MS)
-    if out:
-        yield pd.DataFrame(out, columns=["ticket_number", "item_sk", "sold_date_sk", "returned_date_sk"])
+PAIR_COLUMNS = ["ticket_number", "item_sk", "sold_date_sk", "returned_date_sk"]
 
 
 def return_matching(spark: SparkSession, source_dir: str, out_dir: str, sales_glob: str | None = None,
                     returns_glob: str | None = None, files_per_batch: int | None = None,
-                    keep_days: int = 180) -> None:
+                    horizon: int = 180, lateness: int = 90) -> None:
     """Run (or resume) the return-matching streams until caught up."""
     sales = read_stream(spark, source_dir, "store_sales", sales_glob, files_per_batch).select(
-        F.lit("s").alias("kind"), F.col("ss_ticket_number").alias("ticket"), F.col("ss_item_sk").alias("item"),
-        F.col("ss_sold_date_sk").alias("date_sk"))
-    returns = read_stream(spark, source_dir, "store_returns", returns_glob, files_per_batch)
-    both = (sales.unionByName(returns.select(F.lit("r").alias("kind"), F.col("sr_ticket_number").alias("ticket"),
-                                             F.col("sr_item_sk").alias("item"),
-                                             F.col("sr_returned_date_sk").alias("date_sk")))
-            .withColumn("event_time", day_of_key(F.col("date_sk")))
-            .withWatermark("event_time", f"{keep_days} days"))
-    pairs = both.groupBy("ticket", "item").applyInPandasWithState(
-        _pair_function(keep_days), PAIR_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        F.col("ss_ticket_number").alias("s_ticket"), F.col("ss_item_sk").alias("s_item"),
+        F.col("ss_sold_date_sk").alias("sold_date_sk"))
+    returns = read_stream(spark, source_dir, "store_returns", returns_glob, files_per_batch).select(
+        F.col("sr_ticket_number").alias("r_ticket"), F.col("sr_item_sk").alias("r_item"),
+        F.col("sr_returned_date_sk").alias("returned_date_sk"))
+    dated_sales = (sales.where(F.col("sold_date_sk").isNotNull())
+                   .withColumn("sold_time", day_of_key(F.col("sold_date_sk")))
+                   .withWatermark("sold_time", f"{lateness} days"))
+    dated_returns = (returns.where(F.col("returned_date_sk").isNotNull())
+                     .withColumn("returned_time", day_of_key(F.col("returned_date_sk")))
+                     .withWatermark("returned_time", f"{lateness} days"))
+    pairs = dated_sales.join(dated_returns, F.expr(
+        f"s_ticket = r_ticket AND s_item = r_item AND returned_time >= sold_time "
+        f"AND returned_time <= sold_time + INTERVAL {horizon} DAYS")).select(
+        F.col("s_ticket").alias("ticket_number"), F.col("s_item").alias("item_sk"), "sold_date_sk",
+        "returned_date_sk")
     run_until_caught_up(pairs.writeStream.outputMode("append").foreachBatch(batch_writer(f"{out_dir}/pairs")),
                         f"{out_dir}/checkpoint_pairs")
-    log = returns.select(F.col("sr_ticket_number").alias("ticket_number"), F.col("sr_item_sk").alias("item_sk"),
-                         F.col("sr_returned_date_sk").alias("returned_date_sk"))
-    run_until_caught_up(log.writeStream.outputMode("append").foreachBatch(batch_writer(f"{out_dir}/returns")),
-                        f"{out_dir}/checkpoint_returns")
+    for name, stream in (("sales", sales), ("returns", returns)):
+        run_until_caught_up(stream.writeStream.outputMode("append").foreachBatch(batch_writer(f"{out_dir}/{name}")),
+                            f"{out_dir}/checkpoint_{name}")
+
+
+def _read(spark, path, schema):
+    if files.exists(spark, path):
+        return spark.read.parquet(path).select(*[c.split()[0] for c in schema.split(", ")])
+    return spark.createDataFrame([], schema)
 
 
 def read_return_matching(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every return with each matching sale; returns without a sale once,
+    """Every return with each matching sale; a return without any sale once,
     with no sale date."""
-    returns = spark.read.parquet(f"{out_dir}/returns").select("ticket_number", "item_sk", "returned_date_sk")
-    cols = ["ticket_number", "item_sk", "sold_date_sk", "returned_date_sk"]
-    paired = (spark.read.parquet(f"{out_dir}/pairs").select(*cols) if files.exists(spark, f"{out_dir}/pairs")
-              else spark.createDataFrame([], PAIR_SCHEMA))
-    alone = (returns.join(paired.select("ticket_number", "item_sk").distinct(), ["ticket_number", "item_sk"],
-                          "left_anti")
-             .select("ticket_number", "item_sk", F.lit(None).cast("bigint").alias("sold_date_sk"),
-                     "returned_date_sk"))
-    return (paired.unionByName(alone)
+    pairs = _read(spark, f"{out_dir}/pairs",
+                  "ticket_number bigint, item_sk bigint, sold_date_sk bigint, returned_date_sk bigint")
+    sales = _read(spark, f"{out_dir}/sales", "s_ticket bigint, s_item bigint, sold_date_sk bigint")
+    returns = _read(spark, f"{out_dir}/returns", "r_ticket bigint, r_item bigint, returned_date_sk bigint")
+    keys = (F.col("r_ticket") == F.col("s_ticket")) & (F.col("r_item") == F.col("s_item"))
+    undated = (returns.join(sales, keys)
+               .where(F.col("sold_date_sk").isNull() | F.col("returned_date_sk").isNull())
+               .select(F.col("r_ticket").alias("ticket_number"), F.col("r_item").alias("item_sk"),
+                       "sold_date_sk", "returned_date_sk"))
+    alone = (returns.join(sales.select("s_ticket", "s_item").distinct(), keys, "left_anti")
+             .select(F.col("r_ticket").alias("ticket_number"), F.col("r_item").alias("item_sk"),
+                     F.lit(None).cast("bigint").alias("sold_date_sk"), "returned_date_sk"))
+    return (pairs.unionByName(undated).unionByName(alone)
             .withColumn("lag_days", F.col("returned_date_sk") - F.col("sold_date_sk")))
 
 

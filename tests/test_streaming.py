@@ -58,3 +58,28 @@ def test_stock_levels_ignore_older_late_rows(spark, odd_dir, scratch_dir):
                 .groupBy("inv_item_sk", "inv_warehouse_sk", "inv_date_sk")
                 .agg(F.max("inv_quantity_on_hand").alias("q")))
     assert _same(read_stock_levels(spark, out), expected)
+
+
+def test_return_matching_equals_batch_left_join(spark, odd_dir, scratch_dir):
+    from aislewise.streaming.matching import read_return_matching, return_matching
+    sales = spark.read.parquet(f"{odd_dir}/store_sales.parquet")
+    returns = spark.read.parquet(f"{odd_dir}/store_returns.parquet")
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    os.makedirs(f"{src}/sales")
+    os.makedirs(f"{src}/returns")
+    piece, pieces = _monthly_with_late_neighbours("ss_sold_date_sk")
+    _write_files(sales, f"{src}/sales", f"{scratch_dir}/s", piece, pieces)
+    piece, pieces = _monthly_with_late_neighbours("sr_returned_date_sk")
+    _write_files(returns, f"{src}/returns", f"{scratch_dir}/r", piece, pieces)
+    os.rename(f"{src}/returns", f"{src}/r")
+    for part in os.listdir(f"{src}/r"):
+        os.rename(f"{src}/r/{part}", f"{src}/sales/ret_{part}")
+    return_matching(spark, f"{src}/sales", out, "part_*.parquet", "ret_part_*.parquet", files_per_batch=12)
+    return_matching(spark, f"{src}/sales", out, "part_*.parquet", "ret_part_*.parquet", files_per_batch=12)
+    expected = (returns.join(sales, (returns.sr_ticket_number == sales.ss_ticket_number)
+                             & (returns.sr_item_sk == sales.ss_item_sk), "left")
+                .select(F.col("sr_ticket_number").alias("ticket_number"), F.col("sr_item_sk").alias("item_sk"),
+                        F.col("ss_sold_date_sk").alias("sold_date_sk"),
+                        F.col("sr_returned_date_sk").alias("returned_date_sk"))
+                .withColumn("lag_days", F.col("returned_date_sk") - F.col("sold_date_sk")))
+    assert _same(read_return_matching(spark, out), expected)
