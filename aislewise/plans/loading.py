@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from aislewise.plans.quality import check_foreign_keys, check_primary_keys
 from aislewise.schema import TABLES, table
+from aislewise.session import run_concurrently
 from aislewise.sources import files
 from aislewise.sources.chunks import table_files
 from aislewise.sources.delimited import numbered_lines, parse_fields, read_strict
@@ -62,13 +63,12 @@ def load_files(spark: SparkSession, root: str, target: str, layout: str = "chunk
     Parquet tables under ``target``; one report row per table."""
     target = target.rstrip("/")
     create_tables(spark, target, names)
-    report = []
-    for name in names:
+
+    def one(name):
         start = time.time()
         paths = table_files(spark, root, name, layout)
         if not paths:
-            report.append((name, "failed", 0, 0, time.time() - start))
-            continue
+            return name, "failed", 0, 0, time.time() - start
         staging = f"{target}/_staging_{name}_{int(start * 1000)}"
         seen = Observation(f"load_{name}")
         try:
@@ -76,10 +76,12 @@ def load_files(spark: SparkSession, root: str, target: str, layout: str = "chunk
                 .write.mode("overwrite").parquet(staging)
             rows = int(seen.get["rows"])
             _commit_staged(spark, staging, f"{target}/{name}")
-            report.append((name, "ok", len(paths), rows, time.time() - start))
+            return name, "ok", len(paths), rows, time.time() - start
         except Exception:  # a malformed line fails this table only
             files.remove_own(spark, staging)
-            report.append((name, "failed", len(paths), 0, time.time() - start))
+            return name, "failed", len(paths), 0, time.time() - start
+
+    report = run_concurrently(one, names)
     out = spark.createDataFrame(report, LOAD_REPORT)
     failed = [r[0] for r in report if r[1] != "ok"]
     if failed and raise_on_failure:
@@ -97,12 +99,10 @@ def load_lenient(spark: SparkSession, root: str, target: str, rejects: str, layo
     Loaded tables go to ``target/<table>`` and rejected lines to
     ``rejects/<table>`` (file_name, line_number, raw_line), both Parquet.
     """
-    report = []
-    for name in names:
+    def one(name):
         paths = table_files(spark, root, name, layout)
         if not paths:
-            report.append((name, 0, 0, 0))
-            continue
+            return name, 0, 0, 0
         parsed = parse_fields(numbered_lines(spark, paths), table(name))
         parsed.persist()
         try:
@@ -115,10 +115,11 @@ def load_lenient(spark: SparkSession, root: str, target: str, rejects: str, layo
              .select(F.col("file_path").alias("file_name"), "line_number", F.col("value").alias("raw_line"))
              .write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/{name}"))
             lines = int(seen.get["lines"])
-            report.append((name, lines, lines, int(seen.get["bad"])))
+            return name, lines, lines, int(seen.get["bad"])
         finally:
             parsed.unpersist()
-    return spark.createDataFrame(report, LENIENT_REPORT)
+
+    return spark.createDataFrame(run_concurrently(one, names), LENIENT_REPORT)
 
 
 VERIFY_REPORT = ("table_name string, status string, rows_loaded bigint, duplicate_keys bigint, "
@@ -180,8 +181,8 @@ def resume_load(spark: SparkSession, root: str, target: str, layout: str = "chun
     """
     target = target.rstrip("/")
     run = f"{int(time.time() * 1000)}"
-    report = []
-    for name in names:
+
+    def one(name):
         paths = table_files(spark, root, name, layout)
         done = committed_files(spark, target, name)
         pending = [p for p in paths if _file_key(p) not in done
@@ -197,5 +198,6 @@ def resume_load(spark: SparkSession, root: str, target: str, layout: str = "chun
                 files.rename(spark, folder, f"{target}/{name}/src={key}")
             files.remove_own(spark, staging)
         rows = read_loaded(spark, target, name).count() if committed_files(spark, target, name) else 0
-        report.append((name, len(pending), len(done), rows))
-    return spark.createDataFrame(report, RESUME_REPORT)
+        return name, len(pending), len(done), rows
+
+    return spark.createDataFrame(run_concurrently(one, names), RESUME_REPORT)

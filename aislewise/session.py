@@ -52,3 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
+
+
+def run_concurrently(fn, items, workers: int = 4) -> list:
+    """Apply ``fn`` to each item from a few driver threads, so the Spark jobs
+    of independent tables are scheduled side by side; results keep the order
+    of ``items``.  The first exception is raised after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        return [f.result() for f in futures]
