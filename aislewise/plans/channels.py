@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions import CHANNELS, channel_col, hour_of, minute_of
 from aislewise.operators import top_k_per_group
+from aislewise.operators.dates import on_dates
 from aislewise.sources.warehouse import analysis
 
 SALES = {"store": "store_sales", "catalog": "catalog_sales", "web": "web_sales"}
@@ -49,7 +50,7 @@ def all_channel_sales(wh, group="manufact_id", category="Books", colors=None, ye
     for channel in SALES:
         lines = (_lines(wh, channel, sold="sold_date_sk", item="item_sk", addr="addr",
                         price="ext_sales_price")
-                 .join(dates, F.col("sold") == F.col("d_date_sk"))
+                 .transform(on_dates("sold", dates))
                  .join(eligible, F.col("item") == F.col("i_item_sk"))
                  .groupBy("addr", "group_value").agg(F.sum("price").alias("sales")))
         per_addr.append(lines)
@@ -105,7 +106,7 @@ def null_key_sales(wh, keys=NULL_KEYS):
                      .where(F.col("missing").isNull())
                      .select(F.lit(channel).alias("channel"), F.lit(key).alias("col_name"), "sold", "item",
                              "price"))
-    lines = (_union(parts).join(dates, F.col("sold") == F.col("d_date_sk"))
+    lines = (_union(parts).transform(on_dates("sold", dates))
              .join(items, F.col("item") == F.col("i_item_sk")))
     return (lines.groupBy("channel", "col_name", "d_year", "d_qoy", "i_category")
             .agg(F.count(F.lit(1)).alias("sales_cnt"), F.sum("price").alias("sales_amt"))
@@ -150,7 +151,7 @@ def mealtime_sales(wh, year=2000, month=12, manager_id=1, meal_hours=MEAL_HOURS)
         parts.append(_lines(wh, channel, sold="sold_date_sk", time="sold_time_sk", item="item_sk",
                             price="ext_sales_price")
                      .where(F.col("time").isNotNull() & meal)
-                     .join(dates, F.col("sold") == F.col("d_date_sk")))
+                     .transform(on_dates("sold", dates)))
     lines = _union(parts).join(items, F.col("item") == F.col("i_item_sk"))
     return (lines.groupBy("i_brand_id", "i_brand", hour_of(F.col("time")).alias("hour"),
                           minute_of(F.col("time")).alias("minute"))
@@ -189,7 +190,7 @@ def balanced_items(wh, date=datetime.date(1998, 2, 19)):
     revs = {}
     for channel in SALES:
         revs[channel] = (_lines(wh, channel, sold="sold_date_sk", item="item_sk", price="ext_sales_price")
-                         .join(days, F.col("sold") == F.col("d_date_sk"))
+                         .transform(on_dates("sold", days))
                          .join(items, F.col("item") == F.col("i_item_sk"))
                          .groupBy("i_item_id").agg(F.sum("price").alias(f"{channel[0]}s_item_rev")))
     both = revs["store"].join(revs["catalog"], "i_item_id").join(revs["web"], "i_item_id")
@@ -244,7 +245,7 @@ def _cross_channel_base(wh, year):
     values = []
     for n, channel in enumerate(SALES):
         lines = (_lines(wh, channel, sold="sold_date_sk", item="item_sk", qty="quantity", lp="list_price")
-                 .join(years, F.col("sold") == F.col("d_date_sk")))
+                 .transform(on_dates("sold", years)))
         triples.append(lines.join(items, F.col("item") == F.col("i_item_sk"))
                        .select("i_brand_id", "i_class_id", "i_category_id", F.lit(n).alias("tag")))
         values.append(lines.select((F.col("qty") * F.col("lp")).alias("value")))
@@ -272,7 +273,7 @@ def cross_channel_rollup(wh, year=1998, month=11):
     parts = []
     for channel in SALES:
         parts.append(_lines(wh, channel, sold="sold_date_sk", item="item_sk", qty="quantity", lp="list_price")
-                     .join(dates, F.col("sold") == F.col("d_date_sk"))
+                     .transform(on_dates("sold", dates))
                      .join(cross_items, F.col("item") == F.col("i_item_sk"), "left_semi")
                      .join(items, F.col("item") == F.col("i_item_sk"))
                      .groupBy("i_brand_id", "i_class_id", "i_category_id")
@@ -348,7 +349,7 @@ def channel_overlap(wh, month_seq=1212):
     for channel in ("store", "catalog"):
         parts.append(_lines(wh, channel, sold="sold_date_sk", customer="customer", item="item_sk")
                      .where(F.col("customer").isNotNull())
-                     .join(dates, F.col("sold") == F.col("d_date_sk"))
+                     .transform(on_dates("sold", dates))
                      .select("customer", "item", F.lit(channel == "store").alias("in_store"),
                              F.lit(channel == "catalog").alias("in_catalog")))
     pairs = (_union(parts).groupBy("customer", "item")
@@ -387,7 +388,7 @@ def _name_date_triples(wh, month_seq):
     parts = []
     for channel in SALES:
         parts.append(_lines(wh, channel, sold="sold_date_sk", customer="customer")
-                     .join(dates, F.col("sold") == F.col("d_date_sk"))
+                     .transform(on_dates("sold", dates))
                      .select("customer", "d_date").distinct()
                      .join(people, F.col("customer") == F.col("c_customer_sk"))
                      .select("c_last_name", "c_first_name", "d_date", F.lit(channel).alias("channel")))
@@ -510,7 +511,7 @@ def _growth_totals(wh, channels, year, measure):
                              F.col(channel_col(channel, "customer")).alias("customer"),
                              F.lit(channel).alias("channel"), value.alias("value"))
                      .where(F.col("customer").isNotNull())
-                     .join(dates, F.col("sold") == F.col("d_date_sk")))
+                     .transform(on_dates("sold", dates)))
     agg = F.max if measure == "max_net_paid" else F.sum
     totals = []
     for channel in channels:
@@ -639,7 +640,7 @@ def cross_channel_yoy(wh, year=1998, month=12, day=16):
 
     def week_sales(days, prefix):
         return (wh.store_sales.select("ss_sold_date_sk", "ss_item_sk", "ss_quantity", "ss_list_price")
-                .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left_semi")
+                .transform(on_dates("ss_sold_date_sk", days, "left_semi"))
                 .join(cross_items, F.col("ss_item_sk") == F.col("i_item_sk"), "left_semi")
                 .join(items, F.col("ss_item_sk") == F.col("i_item_sk"))
                 .groupBy("i_brand_id", "i_class_id", "i_category_id")

@@ -15,6 +15,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from aislewise.functions import ratio
+from aislewise.operators.dates import on_dates
 from aislewise.sources.warehouse import analysis
 
 
@@ -24,7 +25,7 @@ def high_store_returners(wh, year=2000, state="TN", factor=1.2):
     that store's average per-customer fees, for stores in one state."""
     dates = wh.dim("date_dim").where(F.col("d_year") == year).select("d_date_sk")
     totals = (wh.store_returns.select("sr_returned_date_sk", "sr_customer_sk", "sr_store_sk", "sr_fee")
-              .join(dates, F.col("sr_returned_date_sk") == F.col("d_date_sk"))
+              .transform(on_dates("sr_returned_date_sk", dates))
               .groupBy("sr_customer_sk", "sr_store_sk").agg(F.sum("sr_fee").alias("total")))
     store_avg = (totals.where(F.col("sr_store_sk").isNotNull()).groupBy("sr_store_sk")
                  .agg(F.avg("total").alias("store_avg")))
@@ -62,7 +63,7 @@ def high_web_returners(wh, year=2002, state="IL", factor=1.2):
     addresses = wh.customer_address.select("ca_address_sk", "ca_state")
     per_addr = (wh.web_returns.select("wr_returned_date_sk", "wr_returning_customer_sk", "wr_returning_addr_sk",
                                       "wr_return_amt")
-                .join(dates, F.col("wr_returned_date_sk") == F.col("d_date_sk"))
+                .transform(on_dates("wr_returned_date_sk", dates))
                 .groupBy("wr_returning_customer_sk", "wr_returning_addr_sk")
                 .agg(F.sum("wr_return_amt").alias("amt"), F.count("wr_return_amt").alias("n")))
     totals = (per_addr.join(addresses, F.col("wr_returning_addr_sk") == F.col("ca_address_sk"))
@@ -134,11 +135,11 @@ def return_lag_buckets(wh, year=2000, month=9):
     month_days = (wh.dim("date_dim").where((F.col("d_year") == year) & (F.col("d_moy") == month))
                   .select("d_date_sk"))
     returns = (wh.store_returns.select("sr_returned_date_sk", "sr_ticket_number", "sr_item_sk", "sr_customer_sk")
-               .join(month_days, F.col("sr_returned_date_sk") == F.col("d_date_sk")).drop("d_date_sk"))
+               .transform(on_dates("sr_returned_date_sk", month_days)).drop("d_date_sk"))
     all_days = wh.dim("date_dim").select("d_date_sk")
     sales = (wh.store_sales.select("ss_ticket_number", "ss_item_sk", "ss_customer_sk", "ss_sold_date_sk",
                                    "ss_store_sk")
-             .join(all_days, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left_semi"))
+             .transform(on_dates("ss_sold_date_sk", all_days, "left_semi")))
     pairs = (sales.join(returns, (F.col("ss_ticket_number") == F.col("sr_ticket_number"))
                         & (F.col("ss_item_sk") == F.col("sr_item_sk"))
                         & (F.col("ss_customer_sk") == F.col("sr_customer_sk")))
@@ -220,9 +221,9 @@ def _chains(wh, sold_days, return_days, catalog_days, group_cols, left_measures,
     values and their sum over all combinations) and, with ``squares`` (for
     integer measures), ``<p>_sq``, the sum of squares.
     """
-    sales = (wh.store_sales.join(sold_days, F.col("ss_sold_date_sk") == F.col("d_date_sk"), "left_semi")
+    sales = (wh.store_sales.transform(on_dates("ss_sold_date_sk", sold_days, "left_semi"))
              .where(F.col("ss_customer_sk").isNotNull()))
-    returns = wh.store_returns.join(return_days, F.col("sr_returned_date_sk") == F.col("d_date_sk"), "left_semi")
+    returns = wh.store_returns.transform(on_dates("sr_returned_date_sk", return_days, "left_semi"))
     left = (sales.join(returns, (F.col("ss_ticket_number") == F.col("sr_ticket_number"))
                        & (F.col("ss_item_sk") == F.col("sr_item_sk"))
                        & (F.col("ss_customer_sk") == F.col("sr_customer_sk")))
@@ -241,7 +242,7 @@ def _chains(wh, sold_days, return_days, catalog_days, group_cols, left_measures,
     left_agg = (left.groupBy(F.col("sr_customer_sk").alias("cust"), F.col("sr_item_sk").alias("item"), *group_cols)
                 .agg(F.count(F.lit(1)).alias("n_left"),
                      *[c for p, col in left_measures.items() for c in stats(p, col)]))
-    right_agg = (wh.catalog_sales.join(catalog_days, F.col("cs_sold_date_sk") == F.col("d_date_sk"), "left_semi")
+    right_agg = (wh.catalog_sales.transform(on_dates("cs_sold_date_sk", catalog_days, "left_semi"))
                  .groupBy(F.col("cs_bill_customer_sk").alias("cust"), F.col("cs_item_sk").alias("item"))
                  .agg(F.count(F.lit(1)).alias("n_right"),
                       *[c for p, col in right_measures.items() for c in stats(p, col)]))
@@ -425,7 +426,7 @@ def _shipped_to(wh, start, days, state):
     addresses = wh.customer_address.where(F.col("ca_state") == state).select("ca_address_sk")
     lines = (wh.web_sales.select("ws_order_number", "ws_ship_date_sk", "ws_ship_addr_sk", "ws_warehouse_sk",
                                  "ws_ext_ship_cost", "ws_net_profit")
-             .join(dates, F.col("ws_ship_date_sk") == F.col("d_date_sk"), "left_semi")
+             .transform(on_dates("ws_ship_date_sk", dates, "left_semi"))
              .join(addresses, F.col("ws_ship_addr_sk") == F.col("ca_address_sk"), "left_semi"))
     return lines
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from aislewise.operators.dates import on_dates
 from aislewise.sources.warehouse import analysis
 
 
@@ -23,7 +24,7 @@ def approx_distinct_customers(wh, lg_k=14):
     dates = wh.dim("date_dim").select("d_date_sk", "d_year", "d_moy")
     lines = (wh.store_sales.select("ss_sold_date_sk", "ss_customer_sk", "ss_store_sk")
              .where(F.col("ss_customer_sk").isNotNull() & F.col("ss_store_sk").isNotNull())
-             .join(dates, F.col("ss_sold_date_sk") == F.col("d_date_sk")))
+             .transform(on_dates("ss_sold_date_sk", dates)))
     return (lines.groupBy("ss_store_sk", "d_year", "d_moy")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ss_customer_sk", lg_k)).alias("customers"))
             .select(F.col("ss_store_sk").alias("store_sk"), F.col("d_year").alias("year"),
