@@ -88,6 +88,9 @@ ANALYSES = {
     "income_band_customers": (pr.income_band_customers, pr.INCOME_BAND_CUSTOMERS_SQL),
     "cross_channel_yoy": (ch.cross_channel_yoy, ch.CROSS_CHANNEL_YOY_SQL),
     "stock_shortfalls": (st.stock_shortfalls, st.STOCK_SHORTFALLS_SQL),
+    "return_balance": (rt.return_balance, rt.RETURN_BALANCE_SQL),
+    "web_return_reasons": (rt.web_return_reasons, rt.WEB_RETURN_REASONS_SQL),
+    "net_sales_shift": (st.net_sales_shift, st.NET_SALES_SHIFT_SQL),
 }
 
 

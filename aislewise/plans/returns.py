@@ -11,6 +11,7 @@ so a customer with many lines never expands into all pairs of lines.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import functions as F
 
@@ -486,3 +487,119 @@ WHERE d_date BETWEEN DATE '1999-05-01' AND DATE '1999-06-30' AND ca_state = 'TX'
   AND ws1.ws_order_number IN (SELECT wr_order_number FROM web_returns JOIN ws_wh
                               ON wr_order_number = ws_wh.ws_order_number)
 """
+
+
+# Dates whose weeks the return balance report covers.
+BALANCE_DATES = (datetime.date(1998, 1, 2), datetime.date(1998, 10, 15), datetime.date(1998, 11, 10))
+
+
+@analysis
+def return_balance(wh, dates=BALANCE_DATES):
+    """Returned quantity per product in the store and web channels over the
+    weeks holding the given dates, each with its share of the product's
+    returns (quantity / total / 2 x 100) and the mean.  Catalog returns are
+    not part of this warehouse, so two channels are balanced."""
+    dd = wh.dim("date_dim")
+    weeks = dd.where(F.col("d_date").isin([F.lit(d) for d in dates])).select("d_week_seq")
+    days = dd.join(F.broadcast(weeks), "d_week_seq", "left_semi").select("d_date_sk")
+    items = wh.dim("item").select("i_item_sk", "i_item_id")
+
+    def per_item(returns, date_col, item_col, qty_col, name):
+        return (returns.select(date_col, item_col, qty_col)
+                .transform(on_dates(date_col, days, "left_semi"))
+                .join(items, F.col(item_col) == F.col("i_item_sk"))
+                .groupBy("i_item_id").agg(F.sum(qty_col).alias(name)))
+
+    sr = per_item(wh.store_returns, "sr_returned_date_sk", "sr_item_sk", "sr_return_quantity", "sr_item_qty")
+    wr = per_item(wh.web_returns, "wr_returned_date_sk", "wr_item_sk", "wr_return_quantity", "wr_item_qty")
+    total = (F.col("sr_item_qty") + F.col("wr_item_qty")).cast("double")
+    return (sr.join(wr, "i_item_id")
+            .select(F.col("i_item_id").alias("item_id"), "sr_item_qty",
+                    (F.col("sr_item_qty") / total / 2 * 100).alias("sr_dev"), "wr_item_qty",
+                    (F.col("wr_item_qty") / total / 2 * 100).alias("wr_dev"), (total / 2).alias("average"))
+            .orderBy("item_id", "sr_item_qty").limit(100))
+
+
+RETURN_BALANCE_SQL = """
+WITH days AS (SELECT d_date_sk FROM date_dim WHERE d_week_seq IN (
+                SELECT d_week_seq FROM date_dim
+                WHERE d_date IN (DATE '1998-01-02', DATE '1998-10-15', DATE '1998-11-10'))),
+sr AS (SELECT i_item_id AS item_id, sum(sr_return_quantity) AS sr_item_qty
+       FROM store_returns JOIN item ON sr_item_sk = i_item_sk
+       WHERE sr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id),
+wr AS (SELECT i_item_id AS item_id, sum(wr_return_quantity) AS wr_item_qty
+       FROM web_returns JOIN item ON wr_item_sk = i_item_sk
+       WHERE wr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id)
+SELECT sr.item_id, sr_item_qty, sr_item_qty::DOUBLE / (sr_item_qty + wr_item_qty) / 2 * 100 AS sr_dev,
+       wr_item_qty, wr_item_qty::DOUBLE / (sr_item_qty + wr_item_qty) / 2 * 100 AS wr_dev,
+       (sr_item_qty + wr_item_qty)::DOUBLE / 2 AS average
+FROM sr JOIN wr ON sr.item_id = wr.item_id
+ORDER BY sr.item_id, sr_item_qty
+LIMIT 100
+"""
+
+# Household and price bands of the web return reasons report: (buying
+# potential of both households, sales price range).
+REASON_HOUSEHOLD_BANDS = [(">10000", (100, 150)), ("1001-5000", (50, 100)), ("0-500", (150, 200))]
+# Refund address bands: (states, net profit range).
+REASON_ADDRESS_BANDS = [(("KY", "GA", "NM"), (100, 200)), (("MT", "OR", "IN"), (150, 300)),
+                        (("WI", "MO", "WV"), (50, 250))]
+
+
+@analysis
+def web_return_reasons(wh, year=1998, household_bands=REASON_HOUSEHOLD_BANDS, address_bands=REASON_ADDRESS_BANDS,
+                       country="United States"):
+    """Average quantity, refund and fee per return reason for web returns
+    of one year's sales whose refunded and returning households have the
+    same profile, in household-and-price and state-and-profit bands."""
+    dates = wh.dim("date_dim").where(F.col("d_year") == year).select("d_date_sk")
+    homes = wh.dim("household_demographics").select("hd_demo_sk", "hd_buy_potential", "hd_dep_count")
+    h1 = homes.select(*[F.col(c).alias(f"{c}_1") for c in homes.columns])
+    h2 = homes.select(*[F.col(c).alias(f"{c}_2") for c in homes.columns])
+    addresses = (wh.customer_address.where(F.col("ca_country") == country)
+                 .select("ca_address_sk", "ca_state"))
+    pairs = (wh.web_sales.select("ws_sold_date_sk", "ws_item_sk", "ws_order_number", "ws_quantity",
+                                 "ws_sales_price", "ws_net_profit")
+             .transform(on_dates("ws_sold_date_sk", dates, "left_semi"))
+             .join(wh.web_returns.select("wr_item_sk", "wr_order_number", "wr_refunded_hdemo_sk",
+                                         "wr_returning_hdemo_sk", "wr_refunded_addr_sk", "wr_reason_sk",
+                                         "wr_refunded_cash", "wr_fee"),
+                   (F.col("ws_item_sk") == F.col("wr_item_sk")) & (F.col("ws_order_number") == F.col("wr_order_number")))
+             .join(h1, F.col("wr_refunded_hdemo_sk") == F.col("hd_demo_sk_1"))
+             .join(h2, F.col("wr_returning_hdemo_sk") == F.col("hd_demo_sk_2"))
+             .join(addresses, F.col("wr_refunded_addr_sk") == F.col("ca_address_sk")))
+    same_home = ((F.col("hd_buy_potential_1") == F.col("hd_buy_potential_2"))
+                 & (F.col("hd_dep_count_1") == F.col("hd_dep_count_2")))
+    home_band = reduce(lambda a, b: a | b, [(F.col("hd_buy_potential_1") == p) & F.col("ws_sales_price").between(*r)
+                                            for p, r in household_bands])
+    addr_band = reduce(lambda a, b: a | b, [F.col("ca_state").isin(list(s)) & F.col("ws_net_profit").between(*r)
+                                            for s, r in address_bands])
+    return (pairs.where(same_home & home_band & addr_band)
+            .groupBy("wr_reason_sk")
+            .agg(F.avg("ws_quantity").cast("double").alias("avg_quantity"),
+                 F.avg("wr_refunded_cash").cast("double").alias("avg_refund"),
+                 F.avg("wr_fee").cast("double").alias("avg_fee"))
+            .select(F.col("wr_reason_sk").alias("reason_sk"), "avg_quantity", "avg_refund", "avg_fee")
+            .orderBy("reason_sk", "avg_quantity", "avg_refund", "avg_fee").limit(100))
+
+
+WEB_RETURN_REASONS_SQL = """
+SELECT wr_reason_sk AS reason_sk, avg(ws_quantity)::DOUBLE AS avg_quantity,
+       avg(wr_refunded_cash)::DOUBLE AS avg_refund, avg(wr_fee)::DOUBLE AS avg_fee
+FROM web_sales JOIN web_returns ON ws_item_sk = wr_item_sk AND ws_order_number = wr_order_number
+JOIN date_dim ON ws_sold_date_sk = d_date_sk
+JOIN household_demographics h1 ON h1.hd_demo_sk = wr_refunded_hdemo_sk
+JOIN household_demographics h2 ON h2.hd_demo_sk = wr_returning_hdemo_sk
+JOIN customer_address ON ca_address_sk = wr_refunded_addr_sk
+WHERE d_year = 1998 AND ca_country = 'United States'
+  AND h1.hd_buy_potential = h2.hd_buy_potential AND h1.hd_dep_count = h2.hd_dep_count
+  AND ((h1.hd_buy_potential = '>10000' AND ws_sales_price BETWEEN 100 AND 150)
+    OR (h1.hd_buy_potential = '1001-5000' AND ws_sales_price BETWEEN 50 AND 100)
+    OR (h1.hd_buy_potential = '0-500' AND ws_sales_price BETWEEN 150 AND 200))
+  AND ((ca_state IN ('KY', 'GA', 'NM') AND ws_net_profit BETWEEN 100 AND 200)
+    OR (ca_state IN ('MT', 'OR', 'IN') AND ws_net_profit BETWEEN 150 AND 300)
+    OR (ca_state IN ('WI', 'MO', 'WV') AND ws_net_profit BETWEEN 50 AND 250))
+GROUP BY wr_reason_sk
+ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
+LIMIT 100
+"""
