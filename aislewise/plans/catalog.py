@@ -91,6 +91,9 @@ ANALYSES = {
     "return_balance": (rt.return_balance, rt.RETURN_BALANCE_SQL),
     "web_return_reasons": (rt.web_return_reasons, rt.WEB_RETURN_REASONS_SQL),
     "net_sales_shift": (st.net_sales_shift, st.NET_SALES_SHIFT_SQL),
+    "segment_averages": (pr.segment_averages, pr.SEGMENT_AVERAGES_SQL),
+    "segment_quantity": (pr.segment_quantity, pr.SEGMENT_QUANTITY_SQL),
+    "promo_share": (sh.promo_share, sh.PROMO_SHARE_SQL),
 }
 
 
