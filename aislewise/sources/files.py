@@ -86,3 +86,24 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint
     folder the session names (``spark.checkpoint.dir``)."""
     return f"{checkpoint_root(spark)}/aislewise/{job}/{uuid.uuid4().hex}"
+
+
+def concat(spark: SparkSession, target: str, parts: list[str]) -> bool:
+    """Join ``parts`` into ``target`` in order by the file system's own
+    concatenation (metadata only on HDFS).  Returns False, changing
+    nothing, where the file system cannot do it."""
+    if not parts:
+        return False
+    fs, first = _fs(spark, parts[0])
+    jvm = _jvm(spark)
+    try:
+        if parts[1:]:
+            gateway = spark.sparkContext._gateway
+            arr = gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+            for i, p in enumerate(parts[1:]):
+                arr[i] = _path(spark, p)
+            fs.concat(first, arr)
+    except Exception:  # concatenation not supported by this file system
+        return False
+    rename(spark, parts[0], target)
+    return True
