@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def load_files(spark: SparkSession, root: str, target: str, layout: str = "chunk
         if not paths:
             return name, "failed", 0, 0, time.time() - start
         staging = f"{target}/_staging_{name}_{int(start * 1000)}"
-        seen = Observation(f"load_{name}")
+        seen = Observation(f"load_{name}_{uuid.uuid4().hex}")
         try:
             read_strict(spark, name, paths).observe(seen, F.count(F.lit(1)).alias("rows")) \
                 .write.mode("overwrite").parquet(staging)
@@ -106,7 +107,7 @@ def load_lenient(spark: SparkSession, root: str, target: str, rejects: str, layo
         parsed = parse_fields(numbered_lines(spark, paths), table(name))
         parsed.persist()
         try:
-            seen = Observation(f"lenient_{name}")
+            seen = Observation(f"lenient_{name}_{uuid.uuid4().hex}")
             (parsed.observe(seen, F.count(F.lit(1)).alias("lines"),
                             F.count(F.when(F.col("_malformed"), 1)).alias("bad"))
              .select(*table(name).column_names)

@@ -151,3 +151,19 @@ def test_database_load_counts_back(spark, odd_dir):
     back = read_table(spark, url, "item", EMBEDDED_DRIVER)
     back = back.select(*[F.col(c).alias(c.lower()) for c in back.columns])
     assert _same(back.select(*wh.item.columns), wh.item)
+
+
+def test_line_numbers_survive_split_files(spark, scratch_dir):
+    from aislewise.sources.delimited import numbered_lines
+    path = f"{scratch_dir}/lines.dat"
+    with open(path, "w") as f:
+        for i in range(1, 5001):
+            f.write(f"{i}|made-up line {i}\n")  # made-up lines for this test
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = numbered_lines(spark, [path]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 5000
+    assert all(int(r.value.split("|")[0]) == r.line_number for r in rows)
