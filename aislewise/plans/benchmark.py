@@ -28,6 +28,8 @@ def _timed(wh: Warehouse, name: str) -> tuple[int | None, float]:
 
 
 def benchmark_power_run(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Run every analysis once, in name order, uncached, and record its row
+    count and elapsed seconds (rows NULL when it fails; the run goes on)."""
     wh = Warehouse(spark, root)
     out = []
     for name in sorted(names or _analyses()):
@@ -39,6 +41,9 @@ def benchmark_power_run(spark: SparkSession, root: str, names: list[str] | None
 
 def benchmark_throughput_run(spark: SparkSession, root: str, streams: int = 4, seed: int = 0,
                              names: list[str] | None = None) -> DataFrame:
+    """Run ``streams`` concurrent streams, each running every analysis once
+    in its own seeded order, and record rows and seconds per stream and
+    analysis."""
     names = sorted(names or _analyses())
     spark.catalog.clearCache()
 
