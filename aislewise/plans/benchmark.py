@@ -51,7 +51,6 @@ def benchmark_throughput_run(spark: SparkSession, root: str, streams: int = 4, s
         order = list(names)
         random.Random(seed * 1000 + stream).shuffle(order)
         wh = Warehouse(spark, root)
-        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"stream{stream}")
         return [(stream, name, *_timed(wh, name)) for name in order]
 
     with ThreadPoolExecutor(max_workers=streams) as pool:
