@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.plans.quality import check_foreign_keys, check_primary_keys
-from aislewise.schema import TABLES, table
+from aislewise.schema import FACT_DATE_KEYS, TABLES, table
 from aislewise.session import run_concurrently
 from aislewise.sources import files
 from aislewise.sources.chunks import table_files
@@ -59,11 +59,17 @@ def _commit_staged(spark: SparkSession, staging: str, dest: str) -> None:
 
 
 def load_files(spark: SparkSession, root: str, target: str, layout: str = "chunked", names=TABLES,
-               raise_on_failure: bool = True) -> DataFrame:
+               raise_on_failure: bool = True, partition_facts: bool = False) -> DataFrame:
     """Strictly load every table's delimited files under ``root`` into
-    Parquet tables under ``target``; one report row per table."""
+    Parquet tables under ``target``; one report row per table.
+
+    With ``partition_facts`` the fact tables are stored partitioned by their
+    date key (one folder per day), which large warehouses want: date-key
+    ranges then prune whole folders.  Partitioned tables are written
+    directly (each task's files become visible only at job commit) rather
+    than moved from a staging folder."""
     target = target.rstrip("/")
-    create_tables(spark, target, names)
+    create_tables(spark, target, [n for n in names if not (partition_facts and n in FACT_DATE_KEYS)])
 
     def one(name):
         start = time.time()
@@ -73,8 +79,12 @@ def load_files(spark: SparkSession, root: str, target: str, layout: str = "chunk
         staging = f"{target}/_staging_{name}_{int(start * 1000)}"
         seen = Observation(f"load_{name}_{uuid.uuid4().hex}")
         try:
-            read_strict(spark, name, paths).observe(seen, F.count(F.lit(1)).alias("rows")) \
-                .write.mode("overwrite").parquet(staging)
+            rows_df = read_strict(spark, name, paths).observe(seen, F.count(F.lit(1)).alias("rows"))
+            if partition_facts and name in FACT_DATE_KEYS:
+                key = FACT_DATE_KEYS[name]
+                rows_df.repartition(key).write.partitionBy(key).mode("append").parquet(f"{target}/{name}")
+                return name, "ok", len(paths), int(seen.get["rows"]), time.time() - start
+            rows_df.write.mode("overwrite").parquet(staging)
             rows = int(seen.get["rows"])
             _commit_staged(spark, staging, f"{target}/{name}")
             return name, "ok", len(paths), rows, time.time() - start

@@ -198,6 +198,17 @@ FIXED_TABLE_ROWS = {
     "household_demographics": 7200,
 }
 
+# Date key by which each fact table is partitioned when stored partitioned:
+# one folder per day, so a date-key range prunes to its days' folders.
+FACT_DATE_KEYS = {
+    "store_sales": "ss_sold_date_sk",
+    "store_returns": "sr_returned_date_sk",
+    "catalog_sales": "cs_sold_date_sk",
+    "web_sales": "ws_sold_date_sk",
+    "web_returns": "wr_returned_date_sk",
+    "inventory": "inv_date_sk",
+}
+
 TABLES = list(_TABLE_SPECS)
 
 

@@ -167,3 +167,22 @@ def test_line_numbers_survive_split_files(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 5000
     assert all(int(r.value.split("|")[0]) == r.line_number for r in rows)
+
+
+def test_partitioned_facts_load_and_prune(spark, exported, scratch_dir):
+    import io
+    import contextlib
+    from aislewise.plans.store_reports import brand_sales
+    wh, _, root = exported
+    export_chunks(wh, root, chunks=2, max_rows=5000, names=["store_sales", "date_dim"])
+    target = f"{scratch_dir}/partitioned"
+    load_files(spark, root, target, names=NAMES + ["store_sales", "date_dim"], partition_facts=True)
+    loaded = Warehouse(spark, target, suffix="")
+    got = loaded.store_sales.select(*wh.store_sales.columns)
+    assert _same(got.select([F.col(c).cast(wh.store_sales.schema[c].dataType) for c in got.columns]),
+                 wh.store_sales)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        brand_sales(loaded, month=11, year=2000, manager_id=1).explain("formatted")
+    assert "PartitionFilters: [isnotnull(ss_sold_date_sk" in plan.getvalue()
+    assert "ss_sold_date_sk#" in plan.getvalue() and ">= 2451850" in plan.getvalue()
