@@ -186,3 +186,20 @@ def test_partitioned_facts_load_and_prune(spark, exported, scratch_dir):
         brand_sales(loaded, month=11, year=2000, manager_id=1).explain("formatted")
     assert "PartitionFilters: [isnotnull(ss_sold_date_sk" in plan.getvalue()
     assert "ss_sold_date_sk#" in plan.getvalue() and ">= 2451850" in plan.getvalue()
+
+
+def test_replicas_from_config_give_single_source_answer(spark, odd_dir, scratch_dir):
+    from aislewise.plans.returns import return_lag_buckets
+    from aislewise.sources.jdbc import register_catalog
+    from aislewise.sources.replicas import catalog_replica, federated, replicas_from_config
+    wh = Warehouse(spark, odd_dir)
+    export_chunks(wh, f"{scratch_dir}/files", chunks=2, names=["store", "date_dim", "store_returns"])
+    url = "jdbc:derby:memory:fedtest;create=true"
+    bulk_load(spark, {"store_sales": wh.store_sales}, url, workers=2, driver=EMBEDDED_DRIVER)
+    register_catalog(spark, "fedtest", url, EMBEDDED_DRIVER)
+    replicas = replicas_from_config(spark, {"parquet": {"kind": "parquet", "path": odd_dir},
+                                            "files": {"kind": "delimited", "path": f"{scratch_dir}/files"}})
+    replicas["database"] = catalog_replica(spark, "fedtest", "APP")
+    placement = {"store_sales": "database", "store_returns": "files", "store": "files", "date_dim": "parquet"}
+    spread = federated(spark, replicas, placement)
+    assert _same(return_lag_buckets(spread), return_lag_buckets(wh))
