@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aislewise.functions import CHANNELS, channel_col, hour_of, minute_of
 from aislewise.operators import top_k_per_group
 from aislewise.operators.dates import on_dates
+from aislewise.session import checkpoint_root
 from aislewise.sources.warehouse import analysis
 
 SALES = {"store": "store_sales", "catalog": "catalog_sales", "web": "web_sales"}
@@ -238,26 +239,36 @@ LIMIT 100
 
 def _cross_channel_base(wh, year):
     """Product triples sold in all three channels over three years, the item
-    keys carrying them, and the average line value over those years."""
+    keys carrying them, and the average line value over those years.
+
+    Each channel's lines are read once and summed per item key (value sum,
+    value count); the triples come from joining those few rows to the
+    product table, and the average from all of them, so lines whose item
+    key has no product row still count in it."""
     years = wh.dim("date_dim").where(F.col("d_year").between(year, year + 2)).select("d_date_sk")
     items = wh.dim("item").select("i_item_sk", "i_brand_id", "i_class_id", "i_category_id")
-    triples = []
-    values = []
+    per_item = []
     for n, channel in enumerate(SALES):
-        lines = (_lines(wh, channel, sold="sold_date_sk", item="item_sk", qty="quantity", lp="list_price")
-                 .transform(on_dates("sold", years)))
-        triples.append(lines.join(items, F.col("item") == F.col("i_item_sk"))
-                       .select("i_brand_id", "i_class_id", "i_category_id", F.lit(n).alias("tag")))
-        values.append(lines.select((F.col("qty") * F.col("lp")).alias("value")))
+        per_item.append(_lines(wh, channel, sold="sold_date_sk", item="item_sk", qty="quantity", lp="list_price")
+                        .transform(on_dates("sold", years, "left_semi"))
+                        .groupBy("item")
+                        .agg(F.sum(F.col("qty") * F.col("lp")).alias("value_sum"),
+                             F.count(F.col("qty") * F.col("lp")).alias("value_cnt"))
+                        .withColumn("tag", F.lit(n)))
+    # At most one row per product and channel: written once to the shared
+    # checkpoint folder, so both uses below read it instead of the facts.
+    checkpoint_root(wh.spark)
+    sold = _union(per_item).checkpoint(eager=True)
     # NULL-safe grouping, as INTERSECT compares NULLs equal.
-    common = (_union(triples).groupBy("i_brand_id", "i_class_id", "i_category_id")
+    common = (sold.join(items, F.col("item") == F.col("i_item_sk"))
+              .groupBy("i_brand_id", "i_class_id", "i_category_id")
               .agg(F.count_distinct("tag").alias("channels")).where(F.col("channels") == 3)
               .select(F.col("i_brand_id").alias("b"), F.col("i_class_id").alias("c"),
                       F.col("i_category_id").alias("k")))
     cross_items = items.join(F.broadcast(common), (F.col("i_brand_id") == F.col("b"))
                              & (F.col("i_class_id") == F.col("c")) & (F.col("i_category_id") == F.col("k")),
                              "left_semi").select("i_item_sk")
-    avg_value = _union(values).agg(F.avg("value")).scalar()
+    avg_value = sold.agg(F.sum("value_sum") / F.sum("value_cnt")).scalar()
     return cross_items, avg_value
 
 
