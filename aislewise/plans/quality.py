@@ -68,26 +68,26 @@ def row_counts(wh, names=TABLES) -> DataFrame:
 
 
 def _key_check(df: DataFrame, name: str) -> DataFrame:
+    """One scan of a table: rows are grouped by primary key (with map-side
+    partial aggregation), carrying per-group counts of rows with a missing
+    required value and of over-long text values; a second, tiny aggregate
+    folds the groups into the table's row of the report."""
     t = table(name)
     pk = t.primary_key
-    dup = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in pk]))
-           .groupBy(*pk).agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.count(F.when(F.col("n") > 1, 1)).alias("duplicate_keys"),
-                F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0)).alias("extra_rows")))
     required = t.required
     null_req = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]) if required else F.lit(False)
-    overlong = [F.when(F.char_length(F.col(c)) > n, 1).otherwise(0) for c, n in t.lengths.items()]
-    rows = df.agg(F.count(F.when(null_req, 1)).alias("null_required"),
-                  F.coalesce(F.sum(reduce(lambda a, b: a + b, overlong, F.lit(0))), F.lit(0)).alias("overlong"))
-    zero = F.lit(0).cast("bigint")
-    parts = [dup.select(F.col("duplicate_keys").cast("bigint").alias("duplicate_keys"),
-                        F.col("extra_rows").cast("bigint").alias("extra_rows"),
-                        zero.alias("null_required"), zero.alias("overlong")),
-             rows.select(zero.alias("duplicate_keys"), zero.alias("extra_rows"),
-                         F.col("null_required").cast("bigint").alias("null_required"),
-                         F.col("overlong").cast("bigint").alias("overlong"))]
-    return (_union(parts).agg(*[F.sum(c).cast("bigint").alias(c) for c in
-                                ("duplicate_keys", "extra_rows", "null_required", "overlong")])
+    overlong = reduce(lambda a, b: a + b, [F.when(F.char_length(F.col(c)) > n, 1).otherwise(0)
+                                           for c, n in t.lengths.items()], F.lit(0))
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in pk])
+    groups = (df.select(*pk, complete.alias("_complete"), F.when(null_req, 1).otherwise(0).alias("_null"),
+                        overlong.alias("_long"))
+              .groupBy(*pk, "_complete")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("_null").alias("nulls"), F.sum("_long").alias("longs")))
+    repeated = F.col("_complete") & (F.col("n") > 1)
+    return (groups.agg(F.count(F.when(repeated, 1)).cast("bigint").alias("duplicate_keys"),
+                       F.coalesce(F.sum(F.when(repeated, F.col("n") - 1)), F.lit(0)).cast("bigint").alias("extra_rows"),
+                       F.coalesce(F.sum("nulls"), F.lit(0)).cast("bigint").alias("null_required"),
+                       F.coalesce(F.sum("longs"), F.lit(0)).cast("bigint").alias("overlong"))
             .select(F.lit(name).alias("table_name"), "*"))
 
 
