@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Target shuffle partition size after coalescing, and the size of file
+    # splits read per task: large enough that 100 TB does not become
+    # millions of tiny tasks, small enough to sort and aggregate in memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     # Spark broadcasts a join side only when its measured size is below this
     # threshold and falls back to a shuffled join above it.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
