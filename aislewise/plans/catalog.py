@@ -94,6 +94,7 @@ ANALYSES = {
     "segment_averages": (pr.segment_averages, pr.SEGMENT_AVERAGES_SQL),
     "segment_quantity": (pr.segment_quantity, pr.SEGMENT_QUANTITY_SQL),
     "promo_share": (sh.promo_share, sh.PROMO_SHARE_SQL),
+    "promo_item_averages": (sh.promo_item_averages, sh.PROMO_ITEM_AVERAGES_SQL),
 }
 
 
