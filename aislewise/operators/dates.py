@@ -18,7 +18,8 @@ _BOUNDS: dict[int, tuple] = {}
 
 def date_key_bounds(days: DataFrame) -> tuple:
     """(smallest, largest) d_date_sk of a set of calendar days, cached per
-    query plan of the set."""
+    query plan of the set for the life of the process (the calendar is a
+    fixed table; a rewritten calendar at the same path needs a new process)."""
     plan = days.select("d_date_sk").semanticHash()
     if plan not in _BOUNDS:
         row = days.agg(F.min("d_date_sk"), F.max("d_date_sk")).first()
