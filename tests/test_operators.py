@@ -50,3 +50,15 @@ def test_neighbours_equal_rank_self_join(spark):
     df = spark.createDataFrame(rows, "s string, m int, v int")
     got = with_neighbours(df, ["s"], ["m"], "v").where(F.col("_has_prev") & F.col("_has_next"))
     assert _rows(got.select("s", "m", "psum", "nsum")) == [("s1", 2, 10, 40)]
+
+
+def test_on_dates_equals_plain_join(spark, odd_dir):
+    from aislewise.operators.dates import on_dates
+    sales = spark.read.parquet(f"{odd_dir}/store_sales.parquet").select("ss_sold_date_sk", "ss_item_sk")
+    calendar = spark.read.parquet(f"{odd_dir}/date_dim.parquet")
+    for days in (calendar.where(F.col("d_moy") == 12).select("d_date_sk", "d_year"),
+                 calendar.where(F.col("d_year") == 1800).select("d_date_sk", "d_year")):
+        for how in ("inner", "left_semi"):
+            got = sales.transform(on_dates("ss_sold_date_sk", days, how))
+            want = sales.join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"), how)
+            assert _rows(got) == _rows(want)
