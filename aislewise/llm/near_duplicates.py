@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.components import connected_components
@@ -39,6 +39,8 @@ HUBS, MORE_HUBS = 4, 4
 #: How far below the threshold an estimate may lie and still be confirmed:
 #: over five standard deviations of an estimate from 128 registers.
 MARGIN = 0.2
+#: Bits of the bitmap that preselects texts for the exact comparison (8 MB).
+MARKS = 2**26
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -219,12 +221,32 @@ def estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def mark_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(MARKS))
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the hashes of all ``ids`` are marked.
+    It spares most other texts the way to the join that picks the right ones."""
+    marks = np.zeros(MARKS // 8, np.uint8)
+    at = mark_of("id") + 1  # buckets count from 1 and hold 32,768 values from 1 on
+    for row in ids.groupBy(F.bitmap_bucket_number(at).alias("k")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toLocalIterator():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        places = np.flatnonzero(bits) + (row.k - 1) * 32_768
+        np.bitwise_or.at(marks, places >> 3, (1 << (places & 7)).astype(np.uint8))
+    return marks
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """Keep the pairs whose full shingle sets reach the threshold."""
     percent = round(threshold * 10_000)
 
     def sets(batches):
+        marks = sent.value
         for batch in batches:
+            mark = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())],
                 ["id", "shingles"])
@@ -241,9 +263,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -
             kept = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept), batch.column(1).filter(kept)], ["a", "b"])
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(involved, "doc_id", "left_semi")
-            .mapInArrow(sets, "id long, shingles binary"))
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sent = docs.sparkSession.sparkContext.broadcast(marked_ids(involved))
+    full = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), mark_of("doc_id").alias("mark"))
+            .mapInArrow(sets, "id long, shingles binary").join(involved, "id", "left_semi"))
     side = lambda c: full.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
 
