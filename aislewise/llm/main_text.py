@@ -164,7 +164,7 @@ def decode(parents: list[int], odds: np.ndarray) -> list[bool]:
 
 
 @functools.lru_cache(maxsize=1)
-def node_model(pages: int = 700) -> BoostedTrees:
+def node_model(pages: int = 1_500) -> BoostedTrees:
     """Trees learned from made-up pages of many layouts (see ``layouts``)."""
     from aislewise.llm.layouts import sample_pages
 
@@ -181,7 +181,7 @@ def node_model(pages: int = 700) -> BoostedTrees:
         used = features[:, -11] > 0  # elements with text below them
         rows.append(features[used])
         labels.append(holds[used])
-    return BoostedTrees().fit(np.concatenate(rows), np.concatenate(labels).astype(float))
+    return BoostedTrees(trees=80, depth=5).fit(np.concatenate(rows), np.concatenate(labels).astype(float))
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:

@@ -119,7 +119,7 @@ def look_up(index: DataFrame, names: list[str], texts: pa.Array, length: int, sl
         names, owner, size, wanted = sent.value
         for batch in batches:
             for segment in batch.to_pylist():
-                found, start = match(np.frombuffer(segment["terms"], np.uint64), np.frombuffer(segment["counts"], np.int32),
+                found, start = match(np.frombuffer(segment["terms"], np.uint64), np.frombuffer(segment["counts"], np.int32).astype(np.int64),
                                      np.frombuffer(segment["positions"], np.int32).astype(np.int64), size, wanted, slack)
                 if not len(found):
                     continue

@@ -74,7 +74,7 @@ def _forward(x, hidden, output):
 
 
 def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: float, units: int = 32,
-                            steps: int = 3_000, rate: float = 0.005, seed: int = 1) -> QualityModel:
+                            steps: int = 1_500, rate: float = 0.005, seed: int = 1) -> QualityModel:
     """Minimise ``prior * E+[l(1)] + max(0, Eu[l(0)] - prior * E+[l(0)])`` with
     the logistic loss, where ``prior`` is the share of good texts at large."""
     rng = np.random.default_rng(seed)
@@ -94,7 +94,7 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
         as_bad = np.where(is_good, -prior * chance / len(p), chance / len(u))
         slope = as_good + as_bad if rest >= 0 else -as_bad
         back = np.outer(slope, params[1][:-1]) * (inner > 0)
-        slopes = [np.c_[x, np.ones(len(x))].T @ back + 1e-4 * params[0], np.c_[inner, np.ones(len(x))].T @ slope]
+        slopes = [np.c_[x, np.ones(len(x))].T @ back + 3e-3 * params[0], np.c_[inner, np.ones(len(x))].T @ slope]
         for param, grad, (m, v) in zip(params, slopes, moments):
             m += 0.1 * (grad - m)
             v += 0.001 * (grad**2 - v)
