@@ -7,6 +7,8 @@ a role to the channel's column so sibling analyses share one code path.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,14 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(den != 0, numerator.cast("double") / den)
 
 
+def versus_average(value: Column, factor: float, total: Column, count: Column) -> Column:
+    """The sign of value - factor * total / count: positive above that share
+    of an average, 0 exactly on it.  Nothing is divided or rounded, so a money
+    amount on the threshold is never taken for one beside it."""
+    share = F.lit(Decimal(str(factor))) * total
+    return F.signum(value * count.cast("decimal(12,0)") - share)
+
+
 def round_half_away(value: Column, places: int) -> Column:
     """Round a decimal value half away from zero to ``places`` decimals."""
     return F.round(value, places)

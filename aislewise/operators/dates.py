@@ -13,18 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BOUNDS: dict[int, tuple] = {}
-
 
 def date_key_bounds(days: DataFrame) -> tuple:
-    """(smallest, largest) d_date_sk of a set of calendar days, cached per
-    query plan of the set for the life of the process (the calendar is a
-    fixed table; a rewritten calendar at the same path needs a new process)."""
-    plan = days.select("d_date_sk").semanticHash()
-    if plan not in _BOUNDS:
-        row = days.agg(F.min("d_date_sk"), F.max("d_date_sk")).first()
-        _BOUNDS[plan] = (row[0], row[1])
-    return _BOUNDS[plan]
+    """(smallest, largest) d_date_sk of a set of calendar days.  Read anew each
+    time, so a rewritten calendar counts at once."""
+    return tuple(days.agg(F.min("d_date_sk"), F.max("d_date_sk")).first())
 
 
 def on_dates(key: str, days: DataFrame, how: str = "inner"):

@@ -23,78 +23,78 @@ ANALYSES = {
     "half_hour_count": (sr.half_hour_count, sr.HALF_HOUR_COUNT_SQL),
     "half_hour_traffic": (sr.half_hour_traffic, sr.HALF_HOUR_TRAFFIC_SQL),
     "am_pm_ratio": (sr.am_pm_ratio, sr.AM_PM_RATIO_SQL),
-    "basket_size": (sh.basket_size, sh.BASKET_SIZE_SQL),
-    "monday_tickets": (sh.monday_tickets, sh.MONDAY_TICKETS_SQL),
-    "out_of_town_tickets": (sh.out_of_town_tickets, sh.OUT_OF_TOWN_TICKETS_SQL),
-    "out_of_zip_brands": (sh.out_of_zip_brands, sh.OUT_OF_ZIP_BRANDS_SQL),
-    "premium_item_states": (sh.premium_item_states, sh.PREMIUM_ITEM_STATES_SQL),
-    "slow_sellers": (sh.slow_sellers, sh.SLOW_SELLERS_SQL),
+    "basket_size": (sh.basket_size, None),
+    "monday_tickets": (sh.monday_tickets, None),
+    "out_of_town_tickets": (sh.out_of_town_tickets, None),
+    "out_of_zip_brands": (sh.out_of_zip_brands, None),
+    "premium_item_states": (sh.premium_item_states, None),
+    "slow_sellers": (sh.slow_sellers, None),
     "hierarchy_rank": (hi.hierarchy_rank, hi.HIERARCHY_RANK_SQL),
     "state_county_profit_rank": (hi.state_county_profit_rank, hi.STATE_COUNTY_PROFIT_RANK_SQL),
     "top_rollup_cells": (hi.top_rollup_cells, hi.TOP_ROLLUP_CELLS_SQL),
     "inventory_rollup": (hi.inventory_rollup, hi.INVENTORY_ROLLUP_SQL),
     "best_worst_items": (hi.best_worst_items, hi.BEST_WORST_ITEMS_SQL),
-    "class_revenue_share": (pe.class_revenue_share, pe.CLASS_REVENUE_SHARE_SQL),
-    "period_deviation": (pe.period_deviation, pe.PERIOD_DEVIATION_SQL),
-    "brand_store_month_deviation": (pe.brand_store_month_deviation, pe.BRAND_STORE_MONTH_DEVIATION_SQL),
-    "monthly_outliers": (pe.monthly_outliers, pe.MONTHLY_OUTLIERS_SQL),
-    "call_center_monthly_outliers": (pe.call_center_monthly_outliers, pe.CALL_CENTER_MONTHLY_OUTLIERS_SQL),
-    "cumulative_crossover": (pe.cumulative_crossover, pe.CUMULATIVE_CROSSOVER_SQL),
-    "weekday_yoy": (pe.weekday_yoy, pe.WEEKDAY_YOY_SQL),
-    "store_weekday_yoy": (pe.store_weekday_yoy, pe.STORE_WEEKDAY_YOY_SQL),
-    "county_growth": (pe.county_growth, pe.COUNTY_GROWTH_SQL),
-    "all_channel_sales": (ch.all_channel_sales, ch.ALL_CHANNEL_SALES_SQL),
-    "null_key_sales": (ch.null_key_sales, ch.NULL_KEY_SALES_SQL),
-    "mealtime_sales": (ch.mealtime_sales, ch.MEALTIME_SALES_SQL),
-    "balanced_items": (ch.balanced_items, ch.BALANCED_ITEMS_SQL),
-    "cross_channel_rollup": (ch.cross_channel_rollup, ch.CROSS_CHANNEL_ROLLUP_SQL),
-    "channel_overlap": (ch.channel_overlap, ch.CHANNEL_OVERLAP_SQL),
-    "all_channel_customers": (ch.all_channel_customers, ch.ALL_CHANNEL_CUSTOMERS_SQL),
-    "store_only_customers": (ch.store_only_customers, ch.STORE_ONLY_CUSTOMERS_SQL),
+    "class_revenue_share": (pe.class_revenue_share, None),
+    "period_deviation": (pe.period_deviation, None),
+    "brand_store_month_deviation": (pe.brand_store_month_deviation, None),
+    "monthly_outliers": (pe.monthly_outliers, None),
+    "call_center_monthly_outliers": (pe.call_center_monthly_outliers, None),
+    "cumulative_crossover": (pe.cumulative_crossover, None),
+    "weekday_yoy": (pe.weekday_yoy, None),
+    "store_weekday_yoy": (pe.store_weekday_yoy, None),
+    "county_growth": (pe.county_growth, None),
+    "all_channel_sales": (ch.all_channel_sales, None),
+    "null_key_sales": (ch.null_key_sales, None),
+    "mealtime_sales": (ch.mealtime_sales, None),
+    "balanced_items": (ch.balanced_items, None),
+    "cross_channel_rollup": (ch.cross_channel_rollup, None),
+    "channel_overlap": (ch.channel_overlap, None),
+    "all_channel_customers": (ch.all_channel_customers, None),
+    "store_only_customers": (ch.store_only_customers, None),
     "hot_customer_share": (ch.hot_customer_share, ch.HOT_CUSTOMER_SHARE_SQL),
-    "web_store_growth": (ch.web_store_growth, ch.WEB_STORE_GROWTH_SQL),
-    "catalog_growth": (ch.catalog_growth, ch.CATALOG_GROWTH_SQL),
-    "high_store_returners": (rt.high_store_returners, rt.HIGH_STORE_RETURNERS_SQL),
-    "high_web_returners": (rt.high_web_returners, rt.HIGH_WEB_RETURNERS_SQL),
-    "return_lag_buckets": (rt.return_lag_buckets, rt.RETURN_LAG_BUCKETS_SQL),
-    "net_sales_by_reason": (rt.net_sales_by_reason, rt.NET_SALES_BY_REASON_SQL),
-    "return_repurchase_stats": (rt.return_repurchase_stats, rt.RETURN_REPURCHASE_STATS_SQL),
-    "return_repurchase_totals": (rt.return_repurchase_totals, rt.RETURN_REPURCHASE_TOTALS_SQL),
-    "returned_color_spend": (rt.returned_color_spend, rt.RETURNED_COLOR_SPEND_SQL),
-    "web_split_shipments": (rt.web_split_shipments, rt.WEB_SPLIT_SHIPMENTS_SQL),
-    "returned_split_shipments": (rt.returned_split_shipments, rt.RETURNED_SPLIT_SHIPMENTS_SQL),
-    "stocked_items": (st.stocked_items, st.STOCKED_ITEMS_SQL),
-    "inventory_shift": (st.inventory_shift, st.INVENTORY_SHIFT_SQL),
-    "inventory_volatility": (st.inventory_volatility, st.INVENTORY_VOLATILITY_SQL),
-    "ship_lag_buckets": (st.ship_lag_buckets, st.SHIP_LAG_BUCKETS_SQL),
-    "excess_discount": (st.excess_discount, st.EXCESS_DISCOUNT_SQL),
-    "revenue_segments": (ge.revenue_segments, ge.REVENUE_SEGMENTS_SQL),
-    "preferred_zip_profit": (ge.preferred_zip_profit, ge.PREFERRED_ZIP_PROFIT_SQL),
-    "catalog_zip_sales": (ge.catalog_zip_sales, ge.CATALOG_ZIP_SALES_SQL),
-    "web_zip_sales": (ge.web_zip_sales, ge.WEB_ZIP_SALES_SQL),
-    "matching_products": (ge.matching_products, ge.MATCHING_PRODUCTS_SQL),
-    "best_customer_sales": (ge.best_customer_sales, ge.BEST_CUSTOMER_SALES_SQL),
-    "best_customer_names": (ge.best_customer_names, ge.BEST_CUSTOMER_NAMES_SQL),
-    "channel_ledger": (lg.channel_ledger, lg.CHANNEL_LEDGER_SQL),
-    "channel_summary": (lg.channel_summary, lg.CHANNEL_SUMMARY_SQL),
-    "declining_products": (lg.declining_products, lg.DECLINING_PRODUCTS_SQL),
-    "worst_return_ratios": (lg.worst_return_ratios, lg.WORST_RETURN_RATIOS_SQL),
-    "store_loyalty": (lg.store_loyalty, lg.STORE_LOYALTY_SQL),
-    "warehouse_months": (lg.warehouse_months, lg.WAREHOUSE_MONTHS_SQL),
+    "web_store_growth": (ch.web_store_growth, None),
+    "catalog_growth": (ch.catalog_growth, None),
+    "high_store_returners": (rt.high_store_returners, None),
+    "high_web_returners": (rt.high_web_returners, None),
+    "return_lag_buckets": (rt.return_lag_buckets, None),
+    "net_sales_by_reason": (rt.net_sales_by_reason, None),
+    "return_repurchase_stats": (rt.return_repurchase_stats, None),
+    "return_repurchase_totals": (rt.return_repurchase_totals, None),
+    "returned_color_spend": (rt.returned_color_spend, None),
+    "web_split_shipments": (rt.web_split_shipments, None),
+    "returned_split_shipments": (rt.returned_split_shipments, None),
+    "stocked_items": (st.stocked_items, None),
+    "inventory_shift": (st.inventory_shift, None),
+    "inventory_volatility": (st.inventory_volatility, None),
+    "ship_lag_buckets": (st.ship_lag_buckets, None),
+    "excess_discount": (st.excess_discount, None),
+    "revenue_segments": (ge.revenue_segments, None),
+    "preferred_zip_profit": (ge.preferred_zip_profit, None),
+    "catalog_zip_sales": (ge.catalog_zip_sales, None),
+    "web_zip_sales": (ge.web_zip_sales, None),
+    "matching_products": (ge.matching_products, None),
+    "best_customer_sales": (ge.best_customer_sales, None),
+    "best_customer_names": (ge.best_customer_names, None),
+    "channel_ledger": (lg.channel_ledger, None),
+    "channel_summary": (lg.channel_summary, None),
+    "declining_products": (lg.declining_products, None),
+    "worst_return_ratios": (lg.worst_return_ratios, None),
+    "store_loyalty": (lg.store_loyalty, None),
+    "warehouse_months": (lg.warehouse_months, None),
     "multichannel_profile": (pr.multichannel_profile, pr.MULTICHANNEL_PROFILE_SQL),
     "store_only_profile": (pr.store_only_profile, pr.STORE_ONLY_PROFILE_SQL),
     "catalog_geo_rollup": (pr.catalog_geo_rollup, pr.CATALOG_GEO_ROLLUP_SQL),
     "item_state_rollup": (pr.item_state_rollup, pr.ITEM_STATE_ROLLUP_SQL),
     "income_band_customers": (pr.income_band_customers, pr.INCOME_BAND_CUSTOMERS_SQL),
-    "cross_channel_yoy": (ch.cross_channel_yoy, ch.CROSS_CHANNEL_YOY_SQL),
-    "stock_shortfalls": (st.stock_shortfalls, st.STOCK_SHORTFALLS_SQL),
-    "return_balance": (rt.return_balance, rt.RETURN_BALANCE_SQL),
-    "web_return_reasons": (rt.web_return_reasons, rt.WEB_RETURN_REASONS_SQL),
-    "net_sales_shift": (st.net_sales_shift, st.NET_SALES_SHIFT_SQL),
+    "cross_channel_yoy": (ch.cross_channel_yoy, None),
+    "stock_shortfalls": (st.stock_shortfalls, None),
+    "return_balance": (rt.return_balance, None),
+    "web_return_reasons": (rt.web_return_reasons, None),
+    "net_sales_shift": (st.net_sales_shift, None),
     "segment_averages": (pr.segment_averages, pr.SEGMENT_AVERAGES_SQL),
     "segment_quantity": (pr.segment_quantity, pr.SEGMENT_QUANTITY_SQL),
-    "promo_share": (sh.promo_share, sh.PROMO_SHARE_SQL),
-    "promo_item_averages": (sh.promo_item_averages, sh.PROMO_ITEM_AVERAGES_SQL),
+    "promo_share": (sh.promo_share, None),
+    "promo_item_averages": (sh.promo_item_averages, None),
 }
 
 

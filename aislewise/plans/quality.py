@@ -35,7 +35,10 @@ def table_report(wh, names=TABLES):
                                   F.col("_metadata.file_size").alias("file_size")))
     files = (_union(per_file).groupBy("table_name", "file_path")
              .agg(F.count(F.lit(1)).alias("rows"), F.first("file_size").alias("bytes")))
-    per_table = files.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    # A table without rows has no file to group by, and still gets its line.
+    listed = wh.spark.createDataFrame([(n, 0, 0) for n in names], "table_name string, rows long, bytes long")
+    per_table = (files.select("table_name", "rows", "bytes").unionByName(listed)
+                 .groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")))
     rolled = (per_table.rollup("table_name").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
               .select(F.coalesce("table_name", F.lit("TOTAL")).alias("table_name"),
                       F.col("rows").cast("bigint").alias("rows"),
@@ -63,8 +66,9 @@ def row_counts(wh, names=TABLES) -> DataFrame:
             df = wh.table(name)
         except Exception:  # the source does not hold this table
             continue
-        frames.append(df.select(F.lit(name).alias("table_name")))
-    return _union(frames).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+        frames.append((name, df))
+    return _union([df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+                   for name, df in frames])
 
 
 def _key_check(df: DataFrame, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
+from aislewise.functions.columns import versus_average
 from aislewise.functions import ratio
 from aislewise.operators.dates import on_dates
 from aislewise.sources.warehouse import analysis
@@ -29,9 +30,9 @@ def high_store_returners(wh, year=2000, state="TN", factor=1.2):
               .transform(on_dates("sr_returned_date_sk", dates))
               .groupBy("sr_customer_sk", "sr_store_sk").agg(F.sum("sr_fee").alias("total")))
     store_avg = (totals.where(F.col("sr_store_sk").isNotNull()).groupBy("sr_store_sk")
-                 .agg(F.avg("total").alias("store_avg")))
+                 .agg(F.sum("total").alias("all"), F.count("total").alias("n")))
     kept = (totals.join(store_avg, "sr_store_sk")
-            .where(F.col("total") > F.lit(factor) * F.col("store_avg")))
+            .where(versus_average(F.col("total"), factor, F.col("all"), F.col("n")) > 0))
     stores = wh.dim("store").where(F.col("s_state") == state).select("s_store_sk")
     people = wh.customer_dim.select("c_customer_sk", "c_customer_id")
     return (kept.join(stores, F.col("sr_store_sk") == F.col("s_store_sk"), "left_semi")
@@ -40,22 +41,6 @@ def high_store_returners(wh, year=2000, state="TN", factor=1.2):
             .orderBy("customer_id").limit(100))
 
 
-HIGH_STORE_RETURNERS_SQL = """
-WITH ctr AS (
-  SELECT sr_customer_sk AS ctr_customer_sk, sr_store_sk AS ctr_store_sk, sum(sr_fee) AS ctr_total_return
-  FROM store_returns JOIN date_dim ON sr_returned_date_sk = d_date_sk
-  WHERE d_year = 2000 GROUP BY sr_customer_sk, sr_store_sk)
-SELECT c_customer_id AS customer_id
-FROM ctr ctr1 JOIN store ON s_store_sk = ctr1.ctr_store_sk
-JOIN customer_dim ON ctr1.ctr_customer_sk = c_customer_sk
-WHERE ctr1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr ctr2
-                               WHERE ctr1.ctr_store_sk = ctr2.ctr_store_sk)
-  AND s_state = 'TN'
-ORDER BY customer_id
-LIMIT 100
-"""
-
-
 @analysis
 def high_web_returners(wh, year=2002, state="IL", factor=1.2):
     """Customers in one state whose yearly web returns exceed ``factor``
@@ -71,9 +56,9 @@ def high_web_returners(wh, year=2002, state="IL", factor=1.2):
               .groupBy("wr_returning_customer_sk", "ca_state")
               .agg(F.when(F.sum("n") > 0, F.sum("amt")).alias("total_return")))
     state_avg = (totals.where(F.col("ca_state").isNotNull()).groupBy("ca_state")
-                 .agg(F.avg("total_return").alias("state_avg")))
+                 .agg(F.sum("total_return").alias("all"), F.count("total_return").alias("n")))
     kept = (totals.join(state_avg, "ca_state")
-            .where(F.col("total_return") > F.lit(factor) * F.col("state_avg")))
+            .where(versus_average(F.col("total_return"), factor, F.col("all"), F.col("n")) > 0))
     people = wh.customer_dim
     current = wh.customer_address.where(F.col("ca_state") == state).select(F.col("ca_address_sk").alias("cur"))
     out = (kept.join(people, F.col("wr_returning_customer_sk") == F.col("c_customer_sk"))
@@ -89,28 +74,6 @@ def high_web_returners(wh, year=2002, state="IL", factor=1.2):
     return out.orderBy(*out.columns).limit(100)
 
 
-HIGH_WEB_RETURNERS_SQL = """
-WITH ctr AS (
-  SELECT wr_returning_customer_sk AS ctr_customer_sk, ca_state AS ctr_state, sum(wr_return_amt) AS ctr_total_return
-  FROM web_returns JOIN date_dim ON wr_returned_date_sk = d_date_sk
-  JOIN customer_address ON wr_returning_addr_sk = ca_address_sk
-  WHERE d_year = 2002 GROUP BY wr_returning_customer_sk, ca_state)
-SELECT c_customer_id AS customer_id, c_salutation AS salutation, c_first_name AS first_name,
-       c_last_name AS last_name, c_preferred_cust_flag AS preferred_flag, c_birth_day AS birth_day,
-       c_birth_month AS birth_month, c_birth_year AS birth_year, c_birth_country AS birth_country,
-       c_login AS login, c_email_address AS email, c_last_review_date_sk AS last_review_date_sk,
-       ctr_total_return AS total_return
-FROM ctr ctr1 JOIN customer_dim ON ctr1.ctr_customer_sk = c_customer_sk
-JOIN customer_address ON ca_address_sk = c_current_addr_sk
-WHERE ctr1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr ctr2
-                               WHERE ctr1.ctr_state = ctr2.ctr_state)
-  AND ca_state = 'IL'
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST,
-         7 NULLS FIRST, 8 NULLS FIRST, 9 NULLS FIRST, 10 NULLS FIRST, 11 NULLS FIRST, 12 NULLS FIRST,
-         13 NULLS FIRST
-LIMIT 100
-"""
-
 STORE_ADDRESS = ["s_store_name", "s_company_id", "s_street_number", "s_street_name", "s_street_type",
                  "s_suite_number", "s_city", "s_county", "s_state", "s_zip"]
 LAG_BUCKETS = [("d30", None, 30), ("d31_60", 31, 60), ("d61_90", 61, 90), ("d91_120", 91, 120),
@@ -151,31 +114,6 @@ def return_lag_buckets(wh, year=2000, month=9):
     return out.orderBy(*[c[2:] for c in STORE_ADDRESS]).limit(100)
 
 
-def _bucket_sql(lag):
-    return ",\n       ".join(
-        f"sum(CASE WHEN {lag} {cond} THEN 1 ELSE 0 END) AS {name}"
-        for name, cond in [("d30", "<= 30"), ("d31_60", "BETWEEN 31 AND 60"), ("d61_90", "BETWEEN 61 AND 90"),
-                           ("d91_120", "BETWEEN 91 AND 120"), ("d120_plus", "> 120")])
-
-
-RETURN_LAG_BUCKETS_SQL = f"""
-SELECT s_store_name AS store_name, s_company_id AS company_id, s_street_number AS street_number,
-       s_street_name AS street_name, s_street_type AS street_type, s_suite_number AS suite_number,
-       s_city AS city, s_county AS county, s_state AS state, s_zip AS zip,
-       {_bucket_sql("sr_returned_date_sk - ss_sold_date_sk")}
-FROM store_sales JOIN store_returns ON ss_ticket_number = sr_ticket_number AND ss_item_sk = sr_item_sk
-  AND ss_customer_sk = sr_customer_sk
-JOIN store ON ss_store_sk = s_store_sk
-JOIN date_dim d1 ON ss_sold_date_sk = d1.d_date_sk
-JOIN date_dim d2 ON sr_returned_date_sk = d2.d_date_sk
-WHERE d2.d_year = 2000 AND d2.d_moy = 9
-GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST, 5 NULLS FIRST, 6 NULLS FIRST,
-         7 NULLS FIRST, 8 NULLS FIRST, 9 NULLS FIRST, 10 NULLS FIRST
-LIMIT 100
-"""
-
-
 @analysis
 def net_sales_by_reason(wh, reason_sk=1):
     """Per customer, store sales net of returned quantity, over lines
@@ -194,18 +132,6 @@ def net_sales_by_reason(wh, reason_sk=1):
             .orderBy("sumsales", "customer_sk").limit(100))
 
 
-NET_SALES_BY_REASON_SQL = """
-SELECT ss_customer_sk AS customer_sk,
-       sum(CASE WHEN sr_return_quantity IS NOT NULL THEN (ss_quantity - sr_return_quantity) * ss_sales_price
-                ELSE ss_quantity * ss_sales_price END) AS sumsales
-FROM store_sales JOIN store_returns ON sr_item_sk = ss_item_sk AND sr_ticket_number = ss_ticket_number
-WHERE sr_reason_sk = 1
-GROUP BY ss_customer_sk
-ORDER BY sumsales NULLS FIRST, customer_sk NULLS FIRST
-LIMIT 100
-"""
-
-
 def _chains(wh, sold_days, return_days, catalog_days, group_cols, left_measures, right_measures,
             squares=False):
     """Aggregate sale -> return -> catalog re-purchase chains per group.
@@ -285,32 +211,6 @@ def return_repurchase_stats(wh, sold_quarter="1998Q1", later_quarters=("1998Q1",
     return out.orderBy("item_id", "item_desc", "state").limit(100)
 
 
-RETURN_REPURCHASE_STATS_SQL = """
-SELECT i_item_id AS item_id, i_item_desc AS item_desc, s_state AS state,
-       count(ss_quantity) AS ss_cnt, avg(ss_quantity) AS ss_avg, stddev_samp(ss_quantity) AS ss_stdev,
-       stddev_samp(ss_quantity) / nullif(avg(ss_quantity), 0) AS ss_cov,
-       count(sr_return_quantity) AS sr_cnt, avg(sr_return_quantity) AS sr_avg,
-       stddev_samp(sr_return_quantity) AS sr_stdev,
-       stddev_samp(sr_return_quantity) / nullif(avg(sr_return_quantity), 0) AS sr_cov,
-       count(cs_quantity) AS cs_cnt, avg(cs_quantity) AS cs_avg, stddev_samp(cs_quantity) AS cs_stdev,
-       stddev_samp(cs_quantity) / nullif(avg(cs_quantity), 0) AS cs_cov
-FROM store_sales
-JOIN store_returns ON ss_customer_sk = sr_customer_sk AND ss_item_sk = sr_item_sk
-  AND ss_ticket_number = sr_ticket_number
-JOIN catalog_sales ON sr_customer_sk = cs_bill_customer_sk AND sr_item_sk = cs_item_sk
-JOIN date_dim d1 ON d1.d_date_sk = ss_sold_date_sk
-JOIN date_dim d2 ON sr_returned_date_sk = d2.d_date_sk
-JOIN date_dim d3 ON cs_sold_date_sk = d3.d_date_sk
-JOIN store ON s_store_sk = ss_store_sk
-JOIN item ON i_item_sk = ss_item_sk
-WHERE d1.d_quarter_name = '1998Q1' AND d2.d_quarter_name IN ('1998Q1', '1998Q2', '1998Q3')
-  AND d3.d_quarter_name IN ('1998Q1', '1998Q2', '1998Q3')
-GROUP BY i_item_id, i_item_desc, s_state
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
-LIMIT 100
-"""
-
-
 @analysis
 def return_repurchase_totals(wh, year=2000, sold_month=4, window_months=(4, 10), catalog_years=None,
                              measure="profit"):
@@ -341,27 +241,6 @@ def return_repurchase_totals(wh, year=2000, sold_month=4, window_months=(4, 10),
     return out.orderBy("item_id", "item_desc", "store_id", "store_name").limit(100)
 
 
-RETURN_REPURCHASE_TOTALS_SQL = """
-SELECT i_item_id AS item_id, i_item_desc AS item_desc, s_store_id AS store_id, s_store_name AS store_name,
-       sum(ss_net_profit) AS store_sales_profit, sum(sr_net_loss) AS store_returns_loss,
-       sum(cs_net_profit) AS catalog_sales_profit
-FROM store_sales
-JOIN store_returns ON ss_customer_sk = sr_customer_sk AND ss_item_sk = sr_item_sk
-  AND ss_ticket_number = sr_ticket_number
-JOIN catalog_sales ON sr_customer_sk = cs_bill_customer_sk AND sr_item_sk = cs_item_sk
-JOIN date_dim d1 ON d1.d_date_sk = ss_sold_date_sk
-JOIN date_dim d2 ON sr_returned_date_sk = d2.d_date_sk
-JOIN date_dim d3 ON cs_sold_date_sk = d3.d_date_sk
-JOIN store ON s_store_sk = ss_store_sk
-JOIN item ON i_item_sk = ss_item_sk
-WHERE d1.d_moy = 4 AND d1.d_year = 2000 AND d2.d_moy BETWEEN 4 AND 10 AND d2.d_year = 2000
-  AND d3.d_moy BETWEEN 4 AND 10 AND d3.d_year = 2000
-GROUP BY i_item_id, i_item_desc, s_store_id, s_store_name
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
-LIMIT 100
-"""
-
-
 @analysis
 def returned_color_spend(wh, market_id=7, color="orchid", share=0.05):
     """Spend on returned items of one colour per customer and store in one
@@ -392,27 +271,10 @@ def returned_color_spend(wh, market_id=7, color="orchid", share=0.05):
             .groupBy("c_last_name", "c_first_name", "s_store_name").agg(F.sum("netpaid").alias("paid"))
             .where(F.col("paid") > threshold)
             .select(F.col("c_last_name").alias("last_name"), F.col("c_first_name").alias("first_name"),
-                    F.col("s_store_name").alias("store_name"), "paid")
+                    F.col("s_store_name").alias("store_name"), F.col("paid").cast("decimal(27,2)").alias("paid"))
             .orderBy("last_name", "first_name", "store_name"))
 
 
-RETURNED_COLOR_SPEND_SQL = """
-WITH ssales AS (
-  SELECT c_last_name, c_first_name, s_store_name, ca_state, s_state, i_color, i_current_price, i_manager_id,
-         i_units, i_size, sum(ss_sales_price) AS netpaid
-  FROM store_sales JOIN store_returns ON ss_ticket_number = sr_ticket_number AND ss_item_sk = sr_item_sk
-  JOIN store ON ss_store_sk = s_store_sk JOIN item ON ss_item_sk = i_item_sk
-  JOIN customer_dim ON ss_customer_sk = c_customer_sk JOIN customer_address ON c_current_addr_sk = ca_address_sk
-  WHERE c_birth_country <> upper(ca_country) AND s_zip = ca_zip AND s_market_id = 7
-  GROUP BY c_last_name, c_first_name, s_store_name, ca_state, s_state, i_color, i_current_price, i_manager_id,
-           i_units, i_size)
-SELECT c_last_name AS last_name, c_first_name AS first_name, s_store_name AS store_name, sum(netpaid) AS paid
-FROM ssales WHERE i_color = 'orchid'
-GROUP BY c_last_name, c_first_name, s_store_name
-HAVING sum(netpaid) > (SELECT 0.05 * avg(netpaid) FROM ssales)
-"""
-
-
 def _split_orders(wh, table, order, warehouse):
     """Orders with lines from at least two different (non-null) warehouses:
     one aggregate per order instead of a self-join of the order's lines."""
@@ -450,18 +312,6 @@ def web_split_shipments(wh, start=datetime.date(1999, 5, 1), days=60, state="TX"
     return _shipment_totals(lines)
 
 
-WEB_SPLIT_SHIPMENTS_SQL = """
-SELECT count(DISTINCT ws_order_number) AS order_count, sum(ws_ext_ship_cost) AS total_shipping_cost,
-       sum(ws_net_profit) AS total_net_profit
-FROM web_sales ws1 JOIN date_dim ON ws1.ws_ship_date_sk = d_date_sk
-JOIN customer_address ON ws1.ws_ship_addr_sk = ca_address_sk
-WHERE d_date BETWEEN DATE '1999-05-01' AND DATE '1999-06-30' AND ca_state = 'TX'
-  AND EXISTS (SELECT * FROM web_sales ws2 WHERE ws1.ws_order_number = ws2.ws_order_number
-              AND ws1.ws_warehouse_sk <> ws2.ws_warehouse_sk)
-  AND NOT EXISTS (SELECT * FROM web_returns wr1 WHERE ws1.ws_order_number = wr1.wr_order_number)
-"""
-
-
 @analysis
 def returned_split_shipments(wh, start=datetime.date(1999, 5, 1), days=60, state="TX"):
     """Multi-warehouse web orders shipped to one state in a 60-day window
@@ -474,21 +324,6 @@ def returned_split_shipments(wh, start=datetime.date(1999, 5, 1), days=60, state
     return _shipment_totals(lines)
 
 
-RETURNED_SPLIT_SHIPMENTS_SQL = """
-WITH ws_wh AS (
-  SELECT ws1.ws_order_number FROM web_sales ws1 JOIN web_sales ws2 ON ws1.ws_order_number = ws2.ws_order_number
-  WHERE ws1.ws_warehouse_sk <> ws2.ws_warehouse_sk)
-SELECT count(DISTINCT ws_order_number) AS order_count, sum(ws_ext_ship_cost) AS total_shipping_cost,
-       sum(ws_net_profit) AS total_net_profit
-FROM web_sales ws1 JOIN date_dim ON ws1.ws_ship_date_sk = d_date_sk
-JOIN customer_address ON ws1.ws_ship_addr_sk = ca_address_sk
-WHERE d_date BETWEEN DATE '1999-05-01' AND DATE '1999-06-30' AND ca_state = 'TX'
-  AND ws1.ws_order_number IN (SELECT ws_order_number FROM ws_wh)
-  AND ws1.ws_order_number IN (SELECT wr_order_number FROM web_returns JOIN ws_wh
-                              ON wr_order_number = ws_wh.ws_order_number)
-"""
-
-
 # Dates whose weeks the return balance report covers.
 BALANCE_DATES = (datetime.date(1998, 1, 2), datetime.date(1998, 10, 15), datetime.date(1998, 11, 10))
 
@@ -520,24 +355,6 @@ def return_balance(wh, dates=BALANCE_DATES):
             .orderBy("item_id", "sr_item_qty").limit(100))
 
 
-RETURN_BALANCE_SQL = """
-WITH days AS (SELECT d_date_sk FROM date_dim WHERE d_week_seq IN (
-                SELECT d_week_seq FROM date_dim
-                WHERE d_date IN (DATE '1998-01-02', DATE '1998-10-15', DATE '1998-11-10'))),
-sr AS (SELECT i_item_id AS item_id, sum(sr_return_quantity) AS sr_item_qty
-       FROM store_returns JOIN item ON sr_item_sk = i_item_sk
-       WHERE sr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id),
-wr AS (SELECT i_item_id AS item_id, sum(wr_return_quantity) AS wr_item_qty
-       FROM web_returns JOIN item ON wr_item_sk = i_item_sk
-       WHERE wr_returned_date_sk IN (SELECT d_date_sk FROM days) GROUP BY i_item_id)
-SELECT sr.item_id, sr_item_qty, sr_item_qty::DOUBLE / (sr_item_qty + wr_item_qty) / 2 * 100 AS sr_dev,
-       wr_item_qty, wr_item_qty::DOUBLE / (sr_item_qty + wr_item_qty) / 2 * 100 AS wr_dev,
-       (sr_item_qty + wr_item_qty)::DOUBLE / 2 AS average
-FROM sr JOIN wr ON sr.item_id = wr.item_id
-ORDER BY sr.item_id, sr_item_qty
-LIMIT 100
-"""
-
 # Household and price bands of the web return reasons report: (buying
 # potential of both households, sales price range).
 REASON_HOUSEHOLD_BANDS = [(">10000", (100, 150)), ("1001-5000", (50, 100)), ("0-500", (150, 200))]
@@ -581,25 +398,3 @@ def web_return_reasons(wh, year=1998, household_bands=REASON_HOUSEHOLD_BANDS, ad
                  F.avg("wr_fee").cast("double").alias("avg_fee"))
             .select(F.col("wr_reason_sk").alias("reason_sk"), "avg_quantity", "avg_refund", "avg_fee")
             .orderBy("reason_sk", "avg_quantity", "avg_refund", "avg_fee").limit(100))
-
-
-WEB_RETURN_REASONS_SQL = """
-SELECT wr_reason_sk AS reason_sk, avg(ws_quantity)::DOUBLE AS avg_quantity,
-       avg(wr_refunded_cash)::DOUBLE AS avg_refund, avg(wr_fee)::DOUBLE AS avg_fee
-FROM web_sales JOIN web_returns ON ws_item_sk = wr_item_sk AND ws_order_number = wr_order_number
-JOIN date_dim ON ws_sold_date_sk = d_date_sk
-JOIN household_demographics h1 ON h1.hd_demo_sk = wr_refunded_hdemo_sk
-JOIN household_demographics h2 ON h2.hd_demo_sk = wr_returning_hdemo_sk
-JOIN customer_address ON ca_address_sk = wr_refunded_addr_sk
-WHERE d_year = 1998 AND ca_country = 'United States'
-  AND h1.hd_buy_potential = h2.hd_buy_potential AND h1.hd_dep_count = h2.hd_dep_count
-  AND ((h1.hd_buy_potential = '>10000' AND ws_sales_price BETWEEN 100 AND 150)
-    OR (h1.hd_buy_potential = '1001-5000' AND ws_sales_price BETWEEN 50 AND 100)
-    OR (h1.hd_buy_potential = '0-500' AND ws_sales_price BETWEEN 150 AND 200))
-  AND ((ca_state IN ('KY', 'GA', 'NM') AND ws_net_profit BETWEEN 100 AND 200)
-    OR (ca_state IN ('MT', 'OR', 'IN') AND ws_net_profit BETWEEN 150 AND 300)
-    OR (ca_state IN ('WI', 'MO', 'WV') AND ws_net_profit BETWEEN 50 AND 250))
-GROUP BY wr_reason_sk
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
-LIMIT 100
-"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aislewise.schema import table
 from aislewise.sources import files
-from aislewise.streaming.sinks import batch_writer, latest_per_key, run_until_caught_up
+from aislewise.streaming.sinks import ANY_AGE, batch_writer, latest_per_key, run_until_caught_up
 
 # Julian day number of 1970-01-01: date keys minus this are days since epoch.
 EPOCH_JULIAN_DAY = 2440588
@@ -31,7 +31,7 @@ def day_of_key(date_sk):
 def read_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """Parquet files of one table in ``source_dir`` as a stream, oldest first."""
-    reader = spark.readStream.schema(table(name).struct)
+    reader = spark.readStream.schema(table(name).struct).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
@@ -40,8 +40,10 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str
 
 
 def store_revenue(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None,
-                  files_per_batch: int | None = None, lateness: str = "90 days") -> None:
-    """Run (or resume) the daily store revenue stream until caught up."""
+                  files_per_batch: int | None = None, lateness: str = "91 days") -> None:
+    """Run (or resume) the daily store revenue stream until caught up.  Rows
+    up to 90 days late count; a watermark drops those exactly on it, so it
+    stays a day further back."""
     lines = read_stream(spark, source_dir, "store_sales", file_glob, files_per_batch)
     daily = (lines.withColumn("event_time", day_of_key(F.col("ss_sold_date_sk")))
              .withWatermark("event_time", lateness)
