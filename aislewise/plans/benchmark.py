@@ -8,7 +8,8 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from aislewise.sources.warehouse import Warehouse
 
@@ -19,9 +20,13 @@ def _analyses():
 
 
 def _timed(wh: Warehouse, name: str) -> tuple[int | None, float]:
-    start = time.time()
+    """Write every column of the result to Spark's no-op sink, so that no part
+    of the analysis is optimised away, and count the rows on their way."""
+    start, seen = time.time(), Observation()
     try:
-        rows = _analyses()[name][0](wh).count()
+        result = _analyses()[name][0](wh)
+        result.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+        rows = seen.get["rows"]
     except Exception:  # a failing analysis is recorded, the run goes on
         rows = None
     return rows, time.time() - start

@@ -3,6 +3,7 @@ exists.  The benchmark runs and the tests walk this index."""
 
 from __future__ import annotations
 
+from aislewise.plans import catalog_returns as cr
 from aislewise.plans import channels as ch
 from aislewise.plans import geography as ge
 from aislewise.plans import hierarchies as hi
@@ -95,6 +96,11 @@ ANALYSES = {
     "segment_quantity": (pr.segment_quantity, pr.SEGMENT_QUANTITY_SQL),
     "promo_share": (sh.promo_share, None),
     "promo_item_averages": (sh.promo_item_averages, None),
+    "high_catalog_returners": (cr.high_catalog_returners, None),
+    "promo_channel_summary": (cr.promo_channel_summary, None),
+    "catalog_split_shipments": (cr.catalog_split_shipments, None),
+    "call_center_losses": (cr.call_center_losses, None),
+    "repeat_cross_sales": (cr.repeat_cross_sales, None),
 }
 
 

@@ -41,24 +41,30 @@ def high_store_returners(wh, year=2000, state="TN", factor=1.2):
             .orderBy("customer_id").limit(100))
 
 
-@analysis
-def high_web_returners(wh, year=2002, state="IL", factor=1.2):
-    """Customers in one state whose yearly web returns exceed ``factor``
-    times the average of returners from the same address state."""
+def above_state_average(wh, returns, prefix, amount, year, factor):
+    """Each returning customer's total ``amount`` of one year's ``returns``
+    per address state, where it exceeds ``factor`` times the state's average."""
+    customer, address = f"{prefix}_returning_customer_sk", f"{prefix}_returning_addr_sk"
     dates = wh.dim("date_dim").where(F.col("d_year") == year).select("d_date_sk")
     addresses = wh.customer_address.select("ca_address_sk", "ca_state")
-    per_addr = (wh.web_returns.select("wr_returned_date_sk", "wr_returning_customer_sk", "wr_returning_addr_sk",
-                                      "wr_return_amt")
-                .transform(on_dates("wr_returned_date_sk", dates))
-                .groupBy("wr_returning_customer_sk", "wr_returning_addr_sk")
-                .agg(F.sum("wr_return_amt").alias("amt"), F.count("wr_return_amt").alias("n")))
-    totals = (per_addr.join(addresses, F.col("wr_returning_addr_sk") == F.col("ca_address_sk"))
-              .groupBy("wr_returning_customer_sk", "ca_state")
+    per_addr = (wh.table(returns).select(f"{prefix}_returned_date_sk", customer, address, amount)
+                .transform(on_dates(f"{prefix}_returned_date_sk", dates))
+                .groupBy(customer, address).agg(F.sum(amount).alias("amt"), F.count(amount).alias("n")))
+    totals = (per_addr.join(addresses, F.col(address) == F.col("ca_address_sk"))
+              .groupBy(customer, "ca_state")
               .agg(F.when(F.sum("n") > 0, F.sum("amt")).alias("total_return")))
     state_avg = (totals.where(F.col("ca_state").isNotNull()).groupBy("ca_state")
                  .agg(F.sum("total_return").alias("all"), F.count("total_return").alias("n")))
-    kept = (totals.join(state_avg, "ca_state")
-            .where(versus_average(F.col("total_return"), factor, F.col("all"), F.col("n")) > 0))
+    return (totals.join(state_avg, "ca_state")
+            .where(versus_average(F.col("total_return"), factor, F.col("all"), F.col("n")) > 0)
+            .select(customer, "total_return"))
+
+
+@analysis
+def high_web_returners(wh, year=2002, state="IL", factor=1.2):
+    """Customers in one state whose yearly web returns exceed ``factor``
+    times the average of returners from the same address state."""
+    kept = above_state_average(wh, "web_returns", "wr", "wr_return_amt", year, factor)
     people = wh.customer_dim
     current = wh.customer_address.where(F.col("ca_state") == state).select(F.col("ca_address_sk").alias("cur"))
     out = (kept.join(people, F.col("wr_returning_customer_sk") == F.col("c_customer_sk"))
@@ -275,7 +281,7 @@ def returned_color_spend(wh, market_id=7, color="orchid", share=0.05):
             .orderBy("last_name", "first_name", "store_name"))
 
 
-def _split_orders(wh, table, order, warehouse):
+def split_orders(wh, table, order, warehouse):
     """Orders with lines from at least two different (non-null) warehouses:
     one aggregate per order instead of a self-join of the order's lines."""
     return (wh.table(table).where(F.col(warehouse).isNotNull())
@@ -304,7 +310,7 @@ def _shipment_totals(lines):
 def web_split_shipments(wh, start=datetime.date(1999, 5, 1), days=60, state="TX"):
     """Web orders shipped to one state in a 60-day window from more than one
     warehouse and never returned: count, shipping cost and profit; one row."""
-    split = _split_orders(wh, "web_sales", "ws_order_number", "ws_warehouse_sk")
+    split = split_orders(wh, "web_sales", "ws_order_number", "ws_warehouse_sk")
     returned = wh.web_returns.select(F.col("wr_order_number").alias("ws_order_number"))
     lines = (_shipped_to(wh, start, days, state).where(F.col("ws_warehouse_sk").isNotNull())
              .join(split, "ws_order_number", "left_semi")
@@ -316,7 +322,7 @@ def web_split_shipments(wh, start=datetime.date(1999, 5, 1), days=60, state="TX"
 def returned_split_shipments(wh, start=datetime.date(1999, 5, 1), days=60, state="TX"):
     """Multi-warehouse web orders shipped to one state in a 60-day window
     that were returned: count, shipping cost and profit; one row."""
-    split = _split_orders(wh, "web_sales", "ws_order_number", "ws_warehouse_sk")
+    split = split_orders(wh, "web_sales", "ws_order_number", "ws_warehouse_sk")
     returned = wh.web_returns.select(F.col("wr_order_number").alias("ws_order_number"))
     lines = (_shipped_to(wh, start, days, state)
              .join(split, "ws_order_number", "left_semi")

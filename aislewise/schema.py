@@ -196,6 +196,7 @@ FIXED_TABLE_ROWS = {
     "item": 12000,
     "store": 100,
     "household_demographics": 7200,
+    "promotion": 300,
 }
 
 # Date key by which each fact table is partitioned when stored partitioned:
