@@ -27,6 +27,8 @@ MOST_RUNS = 500_000
 #: language's by this much, plus so many standard errors of a text its length.
 EXCESS, ERRORS = 1.5, 6.0
 BLOCK_CHARACTERS = 1_000_000
+#: Words remembered by a task while it judges texts.
+MOST_WORDS = 400_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x100000001B3)
@@ -97,8 +99,10 @@ class LanguageModels:
                 for run in own:
                     if order > 1:
                         level[run[1:]] = level.get(run[1:], 0) + 1
-        self.shares = [self._sorted(t, size) for t in shares]
-        self.rests = [self._sorted(t, size) for t in rests]
+        # What a run leaves to shorter ones is kept beside its own share, so
+        # that one search finds both.
+        self.tables = [self._sorted(shares[order], rests[order + 1] if order < ORDER else {}, size)
+                       for order in range(ORDER + 1)]
         self.usual = np.zeros((2, size))
         for k, lang in enumerate(self.languages):
             words = [run for run in counts[lang] if run[0] == " " or len(run) == ORDER]
@@ -108,30 +112,35 @@ class LanguageModels:
             self.usual[:, k] = mean, np.sqrt((n * (loss - mean) ** 2).sum() / n.sum())
 
     @staticmethod
-    def _sorted(table: dict[int, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.array(list(table), np.uint64)
-        order = np.argsort(keys)
-        return keys[order], np.array(list(table.values())).reshape(-1, size)[order]
+    def _sorted(shares: dict[int, np.ndarray], rests: dict[int, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of runs and, per run, shares and rests of all languages;
+        a last row stands for unknown runs."""
+        none, all_ = np.zeros(size), np.ones(size)
+        keys = np.sort(np.array(list(shares.keys() | rests.keys()), np.uint64))
+        rows = [np.concatenate([shares.get(k, none), rests.get(k, all_)]) for k in keys.tolist()]
+        return keys, np.array(rows + [np.concatenate([none, all_])])
 
     @staticmethod
-    def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
+    def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
         known, values = table
         if not len(known):
-            return np.full((len(keys), values.shape[1]), missing)
+            return np.repeat(values, len(keys), axis=0)
         place = np.searchsorted(known, keys).clip(max=len(known) - 1)
-        return np.where((known[place] == keys)[:, None], values[place], missing)
+        return values[np.where(known[place] == keys, place, len(known))]
 
     def _probabilities(self, codes: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Of each character, given those before it in its word, by language."""
-        chance = np.full((len(codes), len(self.languages)), self.floor)
-        context = np.zeros(len(codes), np.uint64)
+        size = len(self.languages)
+        chance = np.full((len(codes), size), self.floor)
+        rest = np.repeat(self._find(self.tables[0], np.zeros(1, np.uint64))[:, size:], len(codes), axis=0)
         runs = codes.copy()
         for order in range(1, ORDER + 1):
-            inside = np.flatnonzero(place >= order - 1)
-            chance[inside] = (self._find(self.shares[order], runs[inside], 0.0)
-                              + self._find(self.rests[order], context[inside], 1.0) * chance[inside])
-            context = np.append(np.uint64(0), runs[:-1])
-            runs = context * _BASE + codes
+            inside = place >= order - 1
+            found = self._find(self.tables[order], runs)
+            chance = np.where(inside[:, None], found[:, :size] + rest * chance, chance)
+            # The run that ends before a character is its context next time.
+            rest = np.concatenate([np.ones((1, size)), found[:-1, size:]])
+            runs = np.append(np.uint64(0), runs[:-1]) * _BASE + codes
         return chance
 
     def _last(self, runs: list[str]) -> np.ndarray:
@@ -154,6 +163,29 @@ def _codes(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.arange(len(codes)) - np.repeat(ends - sizes, sizes), ends
 
 
+class WordLosses:
+    """The losses of words by language, remembered from text to text."""
+
+    def __init__(self, models: LanguageModels):
+        self.models, self.index = models, {}
+        self.loss = np.zeros((0, len(models.languages)))
+        self.letters = self.sizes = np.zeros(0, np.int64)
+
+    def places(self, texts: list[str]) -> list[list[int]]:
+        """For each text the rows of its words in ``loss``, ``letters`` and ``sizes``."""
+        if len(self.index) > MOST_WORDS:
+            self.__init__(self.models)
+        index = self.index
+        words = [[index.setdefault(w, len(index)) for w in _WORD.findall(t)] for t in texts]
+        new = list(itertools.islice(index, len(self.loss), None))
+        if new:
+            self.loss = np.concatenate([self.loss, self.models.losses(new)])
+            letters = [len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in new]
+            self.letters = np.concatenate([self.letters, np.array(letters, np.int64)])
+            self.sizes = np.concatenate([self.sizes, np.array([len(w) + 1 for w in new], np.int64)])
+        return words
+
+
 def fit_languages(docs: DataFrame) -> LanguageModels:
     """Learn from every row of ``docs`` with a text and a ``lang``."""
     counts: dict[str, dict[str, int]] = defaultdict(dict)
@@ -194,14 +226,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
                        + ["lang_pred string", "lang_score double", "lang_entropy double", "lang_accepted boolean"])
 
-    def judge(texts: list[str], models: LanguageModels) -> list[tuple]:
-        index: dict[str, int] = {}
-        words = [[index.setdefault(w, len(index)) for w in _WORD.findall(t)] for t in texts]
-        if not index or not models.languages:
+    def judge(texts: list[str], known: WordLosses) -> list[tuple]:
+        models = known.models
+        if not models.languages:
             return [("und", 0.0, None, False)] * len(texts)
-        letters = np.array([len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in index])
-        sizes = np.array([len(w) + 1 for w in index])
-        loss = models.losses(list(index))
+        words = known.places(texts)
+        loss, letters, sizes = known.loss, known.letters, known.sizes
         out = []
         for own in words:
             if not own or not letters[own].any():
@@ -216,9 +246,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         return out
 
     def run(batches):
-        models = sent.value
+        known = WordLosses(sent.value)
         for batch in batches:
-            found = list(itertools.chain.from_iterable(judge(block, models) for block in _texts(batch.column(at))))
+            found = list(itertools.chain.from_iterable(judge(block, known) for block in _texts(batch.column(at))))
             columns = list(zip(*found)) or [()] * 4
             kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, t) for c, t in zip(columns, kinds))],
