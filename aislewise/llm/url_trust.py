@@ -3,7 +3,8 @@
 Rules judge the URLs they fit.  For all others the host decides: trust flows
 from hosts whose pages are allowed to those they link to, distrust flows back
 from hosts whose pages are blocked to those that link to them.  Both are
-personalised PageRanks over host links, computed as joins.
+personalised PageRanks over host links, computed as joins, and are given as
+shares of the PageRank that starts from all hosts alike.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from aislewise.llm.saved import saved
 #: The share of a rank that comes from a host's neighbours, and the rounds:
 #: what is missing then is below one part in two hundred.
 DAMPING, ROUNDS = 0.5, 8
-#: A host is blocked from this distrust on, if its trust is not higher.
+#: A host is blocked from this distrust on, if it exceeds its trust: at least
+#: half of what reaches the host against its links stems from blocked pages.
 LEAST_DISTRUST = 0.5
 
 
@@ -66,21 +68,30 @@ def host_links(pages: DataFrame) -> DataFrame:
         F.count("*").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank (``host``, ``rank``) along ``links`` from
-    ``seeds`` (``host``, ``seed`` between 0 and 1).  What a host gets is the
-    weighted mean over the hosts that link to it, so ranks stay within 0 to 1
-    and do not shrink as the web grows."""
-    total = links.groupBy("target").agg(F.sum("n").alias("total"))
-    shares = saved(links.join(total, "target").select("source", "target", (F.col("n") / F.col("total")).alias("share")))
-    rank = seeds.select("host", F.col("seed").alias("rank"))
+def spread(links: DataFrame, hosts: DataFrame, seed: str, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+    """Personalised PageRank along ``links``, as a share (``host``, ``rank``).
+
+    Each host deals its rank out over its links by their weight.  ``hosts``
+    has every ``host`` once, the part of its start that counts (``seed``, 0 to
+    1) and whether it is ``judged``.  ``rank`` is the part of a host's PageRank
+    that stems from seeds, so it does not shrink as the web grows.  The start
+    of a host that is not judged says nothing about it and is left out.
+    """
+    total = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = saved(links.join(total, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share")))
+    start = hosts.select("host", F.col(seed).alias("seed"), "judged")
+    rank = start.select("host", F.col("seed").alias("part"), F.lit(1.0).alias("whole"))
     for step in range(rounds):
-        got = shares.join(rank, shares.source == rank.host).groupBy("target").agg(F.sum(F.col("share") * F.col("rank")).alias("got"))
-        rank = seeds.join(got.withColumnRenamed("target", "host"), "host", "full").select(
-            "host", ((1 - damping) * F.coalesce("seed", F.lit(0.0)) + damping * F.coalesce("got", F.lit(0.0))).alias("rank"))
+        got = shares.join(rank, shares.source == rank.host).groupBy(F.col("target").alias("host")).agg(
+            *[F.sum(F.col("share") * F.col(c)).alias(f"got_{c}") for c in ("part", "whole")])
+        part, whole = (damping * F.coalesce(f"got_{c}", F.lit(0.0)) for c in ("part", "whole"))
+        own = F.when(F.col("judged"), 1 - damping).otherwise(0.0)
+        rank = start.join(got, "host", "left").select(
+            "host", ((1 - damping) * F.col("seed") + part).alias("part"), (1 - damping + whole).alias("whole"),
+            (own + whole).alias("heard"))
         if step % 4 == 3:
             rank = saved(rank)
-    return rank
+    return rank.select("host", F.when(F.col("heard") > 0, F.col("part") / F.col("heard")).otherwise(0.0).alias("rank"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
@@ -93,15 +104,18 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), fitting_rule(host, path, rules).alias("own"))
-    seen = saved(judged.groupBy("host").agg(
-        F.avg(F.when(F.col("own.verdict") == "allow", 1.0).otherwise(0.0)).alias("allowed"),
-        F.avg(F.when(F.col("own.verdict") == "block", 1.0).otherwise(0.0)).alias("blocked")))
     links = saved(host_links(pages.select(host.alias("host"), "html")))
-    trust = spread(links, seen.select("host", F.col("allowed").alias("seed")))
+    # A rule for some paths of a host leaves its other pages in good standing.
+    seen = judged.groupBy("host").agg(F.avg(F.when(F.col("own.verdict") == "block", 1.0).otherwise(0.0)).alias("blocked"),
+                                      (F.count("own") > 0).alias("judged"))
+    linked = links.select(F.explode(F.array("source", "target")).alias("host")).distinct()
+    hosts = saved(seen.join(linked, "host", "full").select(
+        "host", F.coalesce("judged", F.lit(False)).alias("judged"), F.coalesce("blocked", F.lit(0.0)).alias("blocked"),
+        F.when(F.col("judged"), 1 - F.col("blocked")).otherwise(0.0).alias("allowed")))
+    trust = spread(links, hosts, "allowed")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
-    distrust = spread(back, seen.select("host", F.col("blocked").alias("seed")))
-    hosts = seen.select("host").join(trust.withColumnRenamed("rank", "trust"), "host", "left").join(
-        distrust.withColumnRenamed("rank", "distrust"), "host", "left")
+    distrust = spread(back, hosts, "blocked")
+    hosts = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host")
     blocked = (F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))
     return judged.join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),

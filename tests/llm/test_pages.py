@@ -24,6 +24,19 @@ def test_main_text_of_untidy_pages(spark):
     assert [got[i].n_chars for i in range(1, 5)] == [0] * 4
 
 
+def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
+    bad, good = '<a href="http://bad.net/es/">x</a>', '<a href="http://good.com/">x</a>'
+    rows = [("http://bad.net/es/1", None), ("http://good.com/1", None), ("http://fan.org/", bad * 3), ("http://friend.org/", '<a href="http://fan.org/">x</a>'),
+            ("http://mixed.org/", bad + good * 9), ("http://alone.org/", None), ("http://part.net/es/", None)]
+    rows += [(f"http://part.net/{i}", None) for i in range(4)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r for r in judge_urls(pages).collect()}
+    assert len(got) == len(rows)
+    assert [got[i].verdict for i in range(7)] == ["block", "allow", "block", "allow", "allow", "allow", "block"]
+    assert got[2].rule is None and got[2].distrust == 1 and 0 < got[4].distrust < 0.5
+    assert {got[i].verdict for i in range(7, 11)} == {"allow"}
+
+
 def test_url_rules_and_hosts(spark):
     urls = ["http://WWW.Example.com/en/1", "https://m.example.com/en/2", "http://example.com/de/", "http://a.net/es/1?x", "http://a.net/xx",
             "http://com", None, "no host", "http://b.org/", "ftp://x.net#/es/"]
