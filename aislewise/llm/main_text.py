@@ -25,6 +25,8 @@ BLOCKS = frozenset("html body main article section aside nav header footer div p
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of a page's text.
 SILENT = frozenset("script style template noscript head title button select textarea option svg iframe object canvas label".split())
+#: What a head may hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 #: An element that starts ends an open one of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words in class, id and role that tell kinds of elements.
@@ -73,7 +75,13 @@ class Page(HTMLParser):
             self._end_block()
         del self.open[at:], self.places[at:]
 
+    def _end_head(self):
+        self._pop(self.open.index("head"))
+
     def handle_starttag(self, tag, attrs):
+        if "head" in self.open and tag not in IN_HEAD and (
+                tag == "body" or not ("noscript" in self.open or "template" in self.open)):
+            self._end_head()
         if tag in VOID:
             self.parts.append(" ")
             if tag == "hr":
@@ -107,6 +115,8 @@ class Page(HTMLParser):
             self._pop(len(self.open) - 1 - self.open[::-1].index(tag))
 
     def handle_data(self, data):
+        if self.open[-1] == "head" and data.strip():
+            self._end_head()
         if not self.silent:
             self.parts.append(data)
             if self.linked:

@@ -24,6 +24,15 @@ def test_main_text_of_untidy_pages(spark):
     assert [got[i].n_chars for i in range(1, 5)] == [0] * 4
 
 
+def test_head_without_end_tag():
+    read = lambda html: [text for _, text, _ in Page(html).texts]
+    head = "<html><head><meta charset=utf-8><title>Title</title><noscript><div>No script</div></noscript>"
+    for start in ("<body>", "", "</head><body>"):
+        assert read(f"{head}{start}<article><p>Some words.</article>") == ["Some words."]
+    assert read(f"{head}\nBare <b>words</b>.") == ["Bare words."]
+    assert read("<head><noscript>Unclosed<body><p>Words.") == ["Words."]
+
+
 def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
     bad, good = '<a href="http://bad.net/es/">x</a>', '<a href="http://good.com/">x</a>'
     rows = [("http://bad.net/es/1", None), ("http://good.com/1", None), ("http://fan.org/", bad * 3), ("http://friend.org/", '<a href="http://fan.org/">x</a>'),
