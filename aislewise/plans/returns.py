@@ -336,10 +336,10 @@ BALANCE_DATES = (datetime.date(1998, 1, 2), datetime.date(1998, 10, 15), datetim
 
 @analysis
 def return_balance(wh, dates=BALANCE_DATES):
-    """Returned quantity per product in the store and web channels over the
-    weeks holding the given dates, each with its share of the product's
-    returns (quantity / total / 2 x 100) and the mean.  Catalog returns are
-    not part of this warehouse, so two channels are balanced."""
+    """Returned quantity per product in the store, catalog and web channels
+    over the weeks holding the given dates, each with its share of the
+    product's returns (quantity / total / 3 x 100) and the mean, for products
+    returned in all three."""
     dd = wh.dim("date_dim")
     weeks = dd.where(F.col("d_date").isin([F.lit(d) for d in dates])).select("d_week_seq")
     days = dd.join(F.broadcast(weeks), "d_week_seq", "left_semi").select("d_date_sk")
@@ -352,12 +352,14 @@ def return_balance(wh, dates=BALANCE_DATES):
                 .groupBy("i_item_id").agg(F.sum(qty_col).alias(name)))
 
     sr = per_item(wh.store_returns, "sr_returned_date_sk", "sr_item_sk", "sr_return_quantity", "sr_item_qty")
+    cr = per_item(wh.catalog_returns, "cr_returned_date_sk", "cr_item_sk", "cr_return_quantity", "cr_item_qty")
     wr = per_item(wh.web_returns, "wr_returned_date_sk", "wr_item_sk", "wr_return_quantity", "wr_item_qty")
-    total = (F.col("sr_item_qty") + F.col("wr_item_qty")).cast("double")
-    return (sr.join(wr, "i_item_id")
+    total = (F.col("sr_item_qty") + F.col("cr_item_qty") + F.col("wr_item_qty")).cast("double")
+    return (sr.join(cr, "i_item_id").join(wr, "i_item_id")
             .select(F.col("i_item_id").alias("item_id"), "sr_item_qty",
-                    (F.col("sr_item_qty") / total / 2 * 100).alias("sr_dev"), "wr_item_qty",
-                    (F.col("wr_item_qty") / total / 2 * 100).alias("wr_dev"), (total / 2).alias("average"))
+                    (F.col("sr_item_qty") / total / 3 * 100).alias("sr_dev"), "cr_item_qty",
+                    (F.col("cr_item_qty") / total / 3 * 100).alias("cr_dev"), "wr_item_qty",
+                    (F.col("wr_item_qty") / total / 3 * 100).alias("wr_dev"), (total / 3).alias("average"))
             .orderBy("item_id", "sr_item_qty").limit(100))
 
 

@@ -7,7 +7,10 @@ import pytest
 
 from aislewise.plans.catalog_returns import (call_center_losses, catalog_split_shipments, high_catalog_returners,
                                              promo_channel_summary, repeat_cross_sales)
+from aislewise.plans.ledgers import channel_ledger, channel_summary, declining_products, store_loyalty, worst_return_ratios
+from aislewise.plans.returns import return_balance
 from aislewise.plans.shoppers import promo_item_averages
+from aislewise.plans.stock import net_sales_shift
 from aislewise.sources.warehouse import Warehouse
 
 DAY = 2451180  # 1999-01-01
@@ -107,3 +110,72 @@ def test_sales_of_one_year_beside_the_next(small, refund, found):
     got = repeat_cross_sales(wh, year=1999).collect()
     assert [(r.product_name, r.sale_city, r.home_city, r.lines, r.wholesale, r.next_lines, r.next_listed) for r in got] == [
         ("pan", "A", "B", 2, D("2.00"), 1, D("2.00"))] * found
+
+
+def catalog_only(small, sales, returns, **more):
+    """Catalog lines and returns; the other channels are empty unless given."""
+    empty = {f"{t}_{k}": (f"{p}_item_sk", []) for t, s, r in (("store", "ss", "sr"), ("web", "ws", "wr"))
+             for k, p in (("sales", s), ("returns", r))}
+    return small(**{**empty, "catalog_sales": sales, "catalog_returns": returns,
+                    "store": ("s_store_sk s_store_id", [(1, "S")]),
+                    "item": ("i_item_sk i_item_id i_current_price i_category i_brand_id i_class_id i_category_id i_manufact_id",
+                             [(1, "p", D("1.00"), "Sports", 1, 1, 1, 1)]), **more})
+
+
+def test_outlets_net_of_catalog_returns(small):
+    wh = catalog_only(
+        small, ("cs_item_sk cs_order_number cs_sold_date_sk cs_catalog_page_sk cs_call_center_sk cs_ext_sales_price cs_net_profit",
+                [(1, 1, DAY, 7, 8, D("9.00"), D("3.00")), (1, 2, DAY, 7, None, D("5.00"), D("2.00"))]),
+        ("cr_item_sk cr_order_number cr_returned_date_sk cr_catalog_page_sk cr_call_center_sk cr_return_amount cr_net_loss",
+         [(1, 1, DAY + 1, 7, 8, D("4.00"), D("1.50")), (1, 2, DAY + 1, 7, None, D("1.00"), D("0.50")),
+          (1, 3, DAY + 90, 7, 8, D("99.00"), D("99.00"))]))
+    start = datetime.date(1999, 1, 1)
+    assert tuple(channel_ledger(wh, start=start).collect()[-1]) == ("catalog channel", "catalog_page7", D("14.00"), D("5.00"), D("3.00"))
+    got = {tuple(r) for r in channel_summary(wh, start=start).collect()}
+    assert got == {(None, None, D("14.00"), D("5.00"), D("3.00")), ("catalog channel", None, D("14.00"), D("5.00"), D("3.00")),
+                   ("catalog channel", None, D("5.00"), D("1.00"), D("1.50")), ("catalog channel", 8, D("9.00"), D("4.00"), D("1.50"))}
+
+
+def test_products_that_decline_by_catalog_returns(small):
+    wh = catalog_only(
+        small, ("cs_item_sk cs_order_number cs_sold_date_sk cs_quantity cs_ext_sales_price",
+                [(1, 1, DAY, 10, D("10.00")), (1, 2, DAY + 365, 10, D("10.00"))]),
+        ("cr_item_sk cr_order_number cr_return_quantity cr_return_amount", [(1, 2, 4, D("4.00"))]))
+    got = declining_products(wh, year=2000).collect()
+    assert [(r.prev_yr_cnt, r.curr_yr_cnt, r.sales_cnt_diff, r.sales_amt_diff) for r in got] == [(10, 6, -4, D("-4.00"))]
+
+
+def test_return_ratios_of_catalog_items(small):
+    wh = catalog_only(
+        small, ("cs_item_sk cs_order_number cs_sold_date_sk cs_quantity cs_net_paid cs_net_profit", [(1, 1, DAY, 10, D("40000.00"), D("9.00"))]),
+        ("cr_item_sk cr_order_number cr_return_quantity cr_return_amount", [(1, 1, 5, D("20000.00"))]))
+    got = worst_return_ratios(wh, year=1999, month=1).collect()
+    assert [(r.channel, r.item, float(r.return_ratio), r.return_rank, r.currency_rank) for r in got] == [("catalog", 1, 0.5, 1, 1)]
+
+
+def test_returned_catalog_lines_are_no_purchases(small):
+    wh = catalog_only(
+        small, ("cs_item_sk cs_order_number cs_sold_date_sk cs_bill_customer_sk cs_quantity cs_wholesale_cost cs_sales_price",
+                [(1, k, DAY, 5, 2 * k, D("1.00"), D("2.00")) for k in (1, 2)]),
+        ("cr_item_sk cr_order_number", [(1, 2)]),
+        store_sales=("ss_item_sk ss_ticket_number ss_sold_date_sk ss_customer_sk ss_quantity ss_wholesale_cost ss_sales_price",
+                     [(1, 1, DAY, 5, 6, D("1.00"), D("2.00"))]))
+    assert [(r.ratio, r.other_chan_qty) for r in store_loyalty(wh, year=1999).collect()] == [(3.0, 2)]
+
+
+def test_returns_balanced_over_three_channels(small):
+    wh = catalog_only(
+        small, ("cs_item_sk", []), ("cr_item_sk cr_order_number cr_returned_date_sk cr_return_quantity", [(1, 1, DAY, 5)]),
+        store_returns=("sr_item_sk sr_ticket_number sr_returned_date_sk sr_return_quantity", [(1, 1, DAY, 3)]),
+        web_returns=("wr_item_sk wr_order_number wr_returned_date_sk wr_return_quantity", [(1, 1, DAY, 2)]))
+    row = return_balance(wh, dates=[datetime.date(1999, 1, 1)]).first()
+    assert (row.sr_item_qty, row.cr_item_qty, row.wr_item_qty) == (3, 5, 2)
+    assert (row.cr_dev, row.average) == pytest.approx((50 / 3, 10 / 3))
+
+
+def test_catalog_sales_net_of_refunds(small):
+    wh = catalog_only(
+        small, ("cs_item_sk cs_order_number cs_sold_date_sk cs_warehouse_sk cs_sales_price",
+                [(1, 1, DAY - 1, 3, D("9.00")), (1, 2, DAY, 3, D("9.00")), (1, 3, DAY, 3, D("9.00"))]),
+        ("cr_item_sk cr_order_number cr_refunded_cash", [(1, 1, D("4.00")), (1, 3, D("1.00"))]))
+    assert [tuple(r) for r in net_sales_shift(wh, date=datetime.date(1999, 1, 1)).collect()] == [(3, "p", D("5.00"), D("17.00"))]
