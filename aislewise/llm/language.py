@@ -15,14 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ORDER = 4
 DISCOUNT = 0.75
-#: The model keeps at most so many character runs of each language, the most
-#: frequent ones.  This bounds what is sent to the tasks.
-MOST_RUNS = 500_000
 #: A text is rejected if its cross-entropy (in nats a character) exceeds the
 #: language's by this much, plus so many standard errors of a text its length.
 EXCESS, ERRORS = 1.5, 6.0
@@ -65,60 +63,77 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return known.mapInArrow(run, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def _key(run: str) -> int:
-    key = 0
-    for c in run:
-        key = (key * int(_BASE) + ord(c) + 1) % 2**64
-    return key
+def _keys(codes: np.ndarray) -> np.ndarray:
+    """The hash of each row of character codes."""
+    keys = np.zeros(len(codes), np.uint64)
+    for column in codes.T:
+        keys = keys * _BASE + column
+    return keys
+
+
+def run_codes(runs: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Counted runs (``run``, ``n``) by their length, as rows of character codes and counts."""
+    found = defaultdict(list)
+    for batch in runs.to_batches(max_chunksize=100_000):
+        sizes = pc.utf8_length(batch["run"])
+        for size in range(1, ORDER + 1):
+            own = batch.filter(pc.equal(sizes, size))
+            if own.num_rows:
+                found[size].append((_codes(own["run"].to_pylist())[0].reshape(-1, size), own["n"].to_numpy().astype(float)))
+    return {size: tuple(map(np.concatenate, zip(*parts))) for size, parts in found.items()}
 
 
 class LanguageModels:
-    """The models of all languages, from counts of character runs."""
+    """The models of all languages, from all their counted runs (see ``run_codes``)."""
 
-    def __init__(self, counts: dict[str, dict[str, int]]):
+    def __init__(self, counts: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]]):
         self.languages = sorted(counts)
         size = len(self.languages)
-        alphabet = {run[-1] for runs in counts.values() for run in runs}
+        last = [np.unique(codes[:, -1]) for runs in counts.values() for codes, _ in runs.values()]
+        alphabet = np.unique(np.concatenate([np.zeros(0, np.uint64), *last]))
         self.floor = 1.0 / (len(alphabet) + 1_000)  # some is left for characters never seen
-        shares: list[dict[int, np.ndarray]] = [defaultdict(lambda: np.zeros(size)) for _ in range(ORDER + 1)]
-        rests: list[dict[int, np.ndarray]] = [defaultdict(lambda: np.ones(size)) for _ in range(ORDER + 1)]
+        # By length of run: its language, keys and values.
+        shares: list[list[tuple]] = [[] for _ in range(ORDER + 1)]
+        rests: list[list[tuple]] = [[] for _ in range(ORDER + 1)]
         for k, lang in enumerate(self.languages):
-            level = {run: n for run, n in counts[lang].items()}
+            longer = np.zeros((0, ORDER + 1), np.uint64)
             for order in range(ORDER, 0, -1):
-                # Runs of this length; shorter ones that begin a word come later.
-                own = {run: n for run, n in level.items() if len(run) == order}
-                total, kinds = Counter(), Counter()
-                for run, n in own.items():
-                    total[run[:-1]] += n
-                    kinds[run[:-1]] += 1
-                for run, n in own.items():
-                    shares[order][_key(run)][k] = max(n - DISCOUNT, 0) / total[run[:-1]]
-                for context, n in total.items():
-                    rests[order][_key(context)][k] = DISCOUNT * kinds[context] / n
-                # A shorter run counts once for each character seen before it.
-                for run in own:
-                    if order > 1:
-                        level[run[1:]] = level.get(run[1:], 0) + 1
+                # A shorter run counts once for each character seen before it,
+                # and one that begins a word as often as it was seen.
+                begin, seen = counts[lang].get(order, (np.zeros((0, order), np.uint64), np.zeros(0)))
+                own = np.concatenate([longer[:, 1:], begin])
+                keys, first, place = np.unique(_keys(own), return_index=True, return_inverse=True)
+                n = np.bincount(place, np.concatenate([np.ones(len(longer)), seen]), len(keys))
+                longer = own[first]
+                contexts, place, kinds = np.unique(_keys(longer[:, :-1]), return_inverse=True, return_counts=True)
+                total = np.bincount(place, n, len(contexts))
+                shares[order].append((k, keys, np.maximum(n - DISCOUNT, 0) / total[place]))
+                rests[order].append((k, contexts, DISCOUNT * kinds / total))
         # What a run leaves to shorter ones is kept beside its own share, so
         # that one search finds both.
-        self.tables = [self._sorted(shares[order], rests[order + 1] if order < ORDER else {}, size)
+        self.tables = [self._sorted(shares[order], rests[order + 1] if order < ORDER else [], size)
                        for order in range(ORDER + 1)]
         self.usual = np.zeros((2, size))
         for k, lang in enumerate(self.languages):
-            words = [run for run in counts[lang] if run[0] == " " or len(run) == ORDER]
-            n = np.array([counts[lang][run] for run in words], float)
-            loss = -np.log(self._last(words)[:, k])
+            losses, seen = [], []
+            for codes, n in counts[lang].values():
+                for first in range(0, len(codes), 100_000):
+                    losses.append(-np.log(self._last(codes[first:first + 100_000])[:, k]))
+                seen.append(n)
+            loss, n = np.concatenate(losses), np.concatenate(seen)
             mean = (loss * n).sum() / n.sum()
             self.usual[:, k] = mean, np.sqrt((n * (loss - mean) ** 2).sum() / n.sum())
 
     @staticmethod
-    def _sorted(shares: dict[int, np.ndarray], rests: dict[int, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    def _sorted(shares: list[tuple], rests: list[tuple], size: int) -> tuple[np.ndarray, np.ndarray]:
         """Sorted keys of runs and, per run, shares and rests of all languages;
         a last row stands for unknown runs."""
-        none, all_ = np.zeros(size), np.ones(size)
-        keys = np.sort(np.array(list(shares.keys() | rests.keys()), np.uint64))
-        rows = [np.concatenate([shares.get(k, none), rests.get(k, all_)]) for k in keys.tolist()]
-        return keys, np.array(rows + [np.concatenate([none, all_])])
+        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(keys for _, keys, _ in shares + rests)]))
+        values = np.concatenate([np.zeros((len(known) + 1, size)), np.ones((len(known) + 1, size))], axis=1)
+        for first, parts in ((0, shares), (size, rests)):
+            for k, keys, own in parts:
+                values[np.searchsorted(known, keys), first + k] = own
+        return known, values
 
     @staticmethod
     def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
@@ -143,9 +158,10 @@ class LanguageModels:
             runs = np.append(np.uint64(0), runs[:-1]) * _BASE + codes
         return chance
 
-    def _last(self, runs: list[str]) -> np.ndarray:
-        codes, place, ends = _codes(runs)
-        return self._probabilities(codes, place)[ends - 1]
+    def _last(self, codes: np.ndarray) -> np.ndarray:
+        """Of the last character of each row of codes, by language."""
+        rows, size = codes.shape
+        return self._probabilities(codes.ravel(), np.tile(np.arange(size), rows))[size - 1::size]
 
     def losses(self, words: list[str]) -> np.ndarray:
         """The negative log-likelihood of each word, by language."""
@@ -188,11 +204,9 @@ class WordLosses:
 
 def fit_languages(docs: DataFrame) -> LanguageModels:
     """Learn from every row of ``docs`` with a text and a ``lang``."""
-    counts: dict[str, dict[str, int]] = defaultdict(dict)
     runs = count_runs(docs).persist()
-    for (lang,) in runs.select("lang").distinct().collect():
-        for row in runs.where(F.col("lang") == lang).orderBy(F.desc("n"), "run").limit(MOST_RUNS).toLocalIterator():
-            counts[lang][row.run] = row.n
+    counts = {lang: run_codes(runs.where(F.col("lang") == lang).select("run", "n").toArrow())
+              for (lang,) in runs.select("lang").distinct().collect()}
     runs.unpersist()
     return LanguageModels(counts)
 
