@@ -19,6 +19,14 @@ from aislewise.llm.tokens import tokenizer_path
 from aislewise.sources.files import work_dir
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for every row, stored so that the
+    keys stay.  A ``doc_id`` may be null or repeated with another text."""
+    path = work_dir(spark, "numbered") + "/documents"
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those unlike every language of the labelled documents."""
     return identify_languages(docs, fit_languages(docs)).where("lang_accepted").select(docs.columns)
@@ -26,14 +34,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    rows = numbered(spark, docs)
+    copies = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text")).where("not kept")
+    return rows.join(copies.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    found = contaminated_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(spark, docs)
+    found = contaminated_documents(rows.select(F.col("row_key").alias("doc_id"), "text"),
+                                   spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
