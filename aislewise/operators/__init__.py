@@ -1,9 +1,10 @@
 """Relational building blocks the analyses share: rollups with a hierarchy
-level, exact top-k per group that survives skewed groups, and neighbour
-periods within a series."""
+level, exact top-k per group that survives skewed groups, neighbour periods
+within a series, and row numbers and running totals over whole tables."""
 
 from aislewise.operators.hierarchy import rank_within_parent, rollup_levels
 from aislewise.operators.periods import with_neighbours
+from aislewise.operators.ranking import number_rows, running_totals
 from aislewise.operators.topk import top_k_per_group
 
-__all__ = ["rank_within_parent", "rollup_levels", "top_k_per_group", "with_neighbours"]
+__all__ = ["number_rows", "rank_within_parent", "rollup_levels", "running_totals", "top_k_per_group", "with_neighbours"]

@@ -7,7 +7,7 @@ join partitions (one customer key can hold a tenth of all store lines).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,6 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and store it in the shared checkpoint folder, so
+    that later steps neither repeat the work nor depend on the executors that
+    did it."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def run_concurrently(fn, items, workers: int = 4) -> list:
     """Apply ``fn`` to each item from a few driver threads, so the Spark jobs
     of independent tables are scheduled side by side; results keep the order
