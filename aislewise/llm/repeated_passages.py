@@ -2,18 +2,19 @@
 
 Texts are paths in a De Bruijn graph: every run of ``length`` words is an edge
 between the runs that overlap it.  Edges that several documents use are
-repeated text.  Where every use of an edge follows the same edge, and every use
-of that one leads here, the path does not branch, and both lie in the same
-documents.  Such paths are compacted: a document looks up only the first edge
-of each path that it runs through, and the answer holds for the whole path.
-
-1. Each edge is represented by its smallest five-word seed.  Seeds of more
-   than one document are marked in a bitmap; other edges can't be repeated and
-   are not shuffled at all.
-2. The marked edges are counted: the first document that uses each, and
-   whether all uses agree on the word before and the word after.
-3. Documents are cut where a path begins or branches, the pieces joined with
-   their first edge's first document, and turned back into spans of words.
+repeated text.  Most of these lie on long paths without branches, whose edges
+all occur in the same documents, so such a path is looked up once, not edge by
+edge.
+
+1. Each edge has a seed, the smallest of its five-word runs.  Seeds of more than
+   one document are marked in a bitmap; other edges can't be repeated and are
+   not shuffled at all.
+2. For each repeated seed we find the first document that uses it, and whether
+   the text around it is the same wherever it occurs.  If so, no path branches
+   there, and its edges occur wherever the seed does.
+3. Only edges at branching seeds are counted one by one.
+4. Documents are cut into unbranched paths and single edges, which are joined
+   with their first document, and turned back into spans of words.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.saved import saved
@@ -47,22 +48,29 @@ def _rolling(hashes: np.ndarray, length: int) -> np.ndarray:
 class Edges:
     """The edges of a block of texts: ``edge`` and ``seed`` hashes, ``text``
     (the text's row), ``place`` (its first word's number in the text), and
-    ``around``, a hash of the word before in the high half and of the word
-    after in the low half, 0 at a text's start or end."""
+    ``spot`` (the seed's place in the block)."""
 
     def __init__(self, hashes: np.ndarray, bounds: np.ndarray, length: int):
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         at = np.flatnonzero(owner[:max(0, len(hashes) - length + 1)] == owner[length - 1:])
+        self.hashes, self.bounds, self.reach = hashes, bounds, length - min(SEED_WORDS, length)
         seeds = _rolling(hashes, min(SEED_WORDS, length))
-        best = seeds[at]
-        for k in range(1, length - min(SEED_WORDS, length) + 1):
-            np.minimum(best, seeds[at + k], out=best)
+        best, self.spot = seeds[at], at.copy()
+        for k in range(1, self.reach + 1):
+            less = seeds[at + k] < best
+            best[less], self.spot[less] = seeds[at[less] + k], at[less] + k
         self.text, self.edge, self.seed = owner[at], _rolling(hashes, length)[at], best
         self.place = at - bounds[self.text]
-        half = np.append(hashes >> np.uint64(32) | np.uint64(1), np.uint64(0))
-        before = np.where(self.place > 0, half[at - 1], 0)
-        after = np.where(at + length < bounds[self.text + 1], half[np.minimum(at + length, len(hashes))], 0)
-        self.around = before.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
+
+    def around(self, rows: np.ndarray) -> np.ndarray:
+        """A hash of all words that edges with these rows' seeds reach, and one
+        more on either side; places beyond the text count as one word."""
+        spot, first, last = self.spot[rows], self.bounds[self.text[rows]], self.bounds[self.text[rows] + 1]
+        total = np.zeros(len(rows), np.uint64)
+        for k in range(-self.reach - 1, self.reach + SEED_WORDS + 1):
+            inside = (spot + k >= first) & (spot + k < last)
+            total = total * np.uint64(0xD6E8FEB86659FD93) + np.where(inside, self.hashes[np.where(inside, spot + k, 0)], 1)
+        return mix(total)
 
 
 def _blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[int, np.ndarray, Edges]]:
@@ -106,53 +114,72 @@ def repeated_seeds(docs: DataFrame, length: int) -> DataFrame:
         F.sum("documents").alias("n")).where("n > 1").select("seed")
 
 
-def repeated_edges(docs: DataFrame, length: int, seeds) -> DataFrame:
-    """The edges of more than one document: ``edge``, ``first_doc`` (the
-    smallest id), ``branches`` (whether uses differ in the word before or
-    after).  ``seeds`` is the broadcast bitmap of repeated seeds."""
+def traced_seeds(docs: DataFrame, length: int, common) -> DataFrame:
+    """The seeds of more than one document: ``key``, ``first_doc`` (the
+    smallest id) and ``branches`` (whether the text around them differs).
+    ``common`` is the broadcast bitmap of repeated seeds."""
+
+    def run(batches):
+        for batch in batches:
+            for _, ids, edges in _blocks(batch, length):
+                rows = np.flatnonzero(np.append(True, np.diff(edges.spot) > 0)[:len(edges.spot)])
+                rows = rows[is_marked(common.value, edges.seed[rows])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(edges.seed[rows].view(np.int64)), pa.array(ids[edges.text[rows]]),
+                     pa.array(edges.around(rows).view(np.int64))], ["key", "doc_id", "around"])
+
+    return _repeated(docs.mapInArrow(run, "key long, doc_id long, around long"),
+                     (F.min("around") != F.max("around")).alias("branches"))
+
+
+def _repeated(rows: DataFrame, *more: Column) -> DataFrame:
+    """The keys of more than one document, with the first."""
+    return (rows.groupBy("key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), *more)
+            .where("first_doc < last_doc").drop("last_doc"))
+
+
+def single_edges(docs: DataFrame, length: int, branching) -> DataFrame:
+    """The repeated edges at ``branching`` seeds: ``key``, ``first_doc``."""
 
     def run(batches):
         for batch in batches:
             for _, ids, edges in _blocks(batch, length):
-                used = is_marked(seeds.value, edges.seed)
+                used = is_marked(branching.value, edges.seed)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(edges.edge[used].view(np.int64)), pa.array(ids[edges.text[used]]),
-                     pa.array(edges.around[used].view(np.int64))], ["edge", "doc_id", "around"])
+                    [pa.array(edges.edge[used].view(np.int64)), pa.array(ids[edges.text[used]])], ["key", "doc_id"])
 
-    return (docs.mapInArrow(run, "edge long, doc_id long, around long").groupBy("edge")
-            .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-                 F.bit_and("around").alias("common"), F.bit_or("around").alias("any"))
-            .where("first_doc < last_doc").select("edge", "first_doc", (F.col("common") != F.col("any")).alias("branches")))
+    return _repeated(docs.mapInArrow(run, "key long, doc_id long"))
 
 
-def pieces(docs: DataFrame, length: int, seeds, branching) -> DataFrame:
-    """Documents cut into unbranched pieces of possibly repeated text: the
-    piece's first ``edge``, ``doc_id``, ``text_key``, and its words from
-    ``start`` up to ``end``."""
+def pieces(docs: DataFrame, length: int, common, branching) -> DataFrame:
+    """Documents cut into unbranched paths and single edges of possibly
+    repeated text: ``key`` (a path's first seed, or the edge), ``doc_id``,
+    ``text_key``, and the words from ``start`` up to ``end``."""
 
     def run(batches):
         for batch in batches:
             for first, ids, edges in _blocks(batch, length):
-                used = np.flatnonzero(is_marked(seeds.value, edges.seed))
+                used = np.flatnonzero(is_marked(common.value, edges.seed))
                 if not len(used):
                     continue
-                cut = is_marked(branching.value, edges.edge[used])
-                new = np.append(True, (np.diff(used) > 1) | (np.diff(edges.text[used]) > 0) | cut[1:] | cut[:-1])
+                single = is_marked(branching.value, edges.seed[used])
+                new = np.append(True, (np.diff(used) > 1) | (np.diff(edges.text[used]) > 0) | single[1:] | single[:-1])
                 heads = np.flatnonzero(new)
                 head, tail = used[heads], used[np.append(heads[1:], len(used)) - 1]
-                text = edges.text[head]
-                keys = {t: text_key(batch.column(1)[first + t].as_py()) for t in np.unique(text).tolist()}
+                key = np.where(single[heads], edges.edge[head], edges.seed[head])
+                held, text = np.unique(edges.text[head], return_inverse=True)
+                keys = np.array([text_key(batch.column(1)[first + int(t)].as_py()) for t in held])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(edges.edge[head].view(np.int64)), pa.array(ids[text]), pa.array([keys[t] for t in text.tolist()], pa.int64()),
+                    [pa.array(key.view(np.int64)), pa.array(ids[held[text]]), pa.array(keys[text]),
                      pa.array(edges.place[head]), pa.array(edges.place[tail] + length)],
-                    ["edge", "doc_id", "text_key", "start", "end"])
+                    ["key", "doc_id", "text_key", "start", "end"])
 
-    return docs.mapInArrow(run, "edge long, doc_id long, text_key long, start long, end long")
+    return docs.mapInArrow(run, "key long, doc_id long, text_key long, start long, end long")
 
 
 def text_key(text: str) -> int:
-    """Tells apart texts that share an id."""
-    return zlib.crc32(text.encode())
+    """Tells apart texts that share an id, in two bytes."""
+    return zlib.crc32(text.encode()) >> 16
 
 
 def repeated_spans(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -162,11 +189,12 @@ def repeated_spans(docs: DataFrame, length: int = 13) -> DataFrame:
     (the first document with that passage).  Spans may overlap."""
     context = docs.sparkSession.sparkContext
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    seeds = context.broadcast(marked(repeated_seeds(texts, length)))
-    edges = saved(repeated_edges(texts, length, seeds))
-    branching = context.broadcast(marked(edges.where("branches").select("edge")))
-    return (pieces(texts, length, seeds, branching).join(edges.select("edge", "first_doc"), "edge")
-            .where("first_doc < doc_id").select("doc_id", "text_key", "start", "end", F.col("first_doc").alias("source")))
+    common = context.broadcast(marked(repeated_seeds(texts, length)))
+    seeds = saved(traced_seeds(texts, length, common))
+    branching = context.broadcast(marked(seeds.where("branches").select("key")))
+    firsts = seeds.where("not branches").select("key", "first_doc").union(single_edges(texts, length, branching))
+    return pieces(texts, length, common, branching).join(firsts, "key").where("first_doc < doc_id").select(
+        "doc_id", "text_key", "start", "end", F.col("first_doc").alias("source"))
 
 
 def without_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
