@@ -7,6 +7,7 @@ one total per range is combined to tell where each range starts.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +32,8 @@ def _with_starts(df: DataFrame, totals: dict[str, Column]) -> DataFrame:
     per_range = df.groupBy("_range").agg(*[c.alias(n) for n, c in totals.items()])
     rows = sorted(per_range.collect())  # one row for each sorted range, however many rows it holds
     kinds = {f.name: f.dataType for f in per_range.schema}
-    before = [list(accumulate((r[n] or 0 for r in rows), initial=0))[:-1] for n in totals]
+    zeros = {n: Decimal(0) if kinds[n].typeName() == "decimal" else 0 for n in totals}
+    before = [list(accumulate((r[n] or 0 for r in rows), initial=zeros[n]))[:-1] for n in totals]
     starts = df.sparkSession.createDataFrame(
         [(r["_range"], *b) for r, *b in zip(rows, *before)],
         "_range long, " + ", ".join(f"`_before_{n}` {kinds[n].simpleString()}" for n in totals))

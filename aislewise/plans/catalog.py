@@ -30,11 +30,11 @@ ANALYSES = {
     "out_of_zip_brands": (sh.out_of_zip_brands, None),
     "premium_item_states": (sh.premium_item_states, None),
     "slow_sellers": (sh.slow_sellers, None),
-    "hierarchy_rank": (hi.hierarchy_rank, hi.HIERARCHY_RANK_SQL),
+    "hierarchy_rank": (hi.hierarchy_rank, None),
     "state_county_profit_rank": (hi.state_county_profit_rank, hi.STATE_COUNTY_PROFIT_RANK_SQL),
-    "top_rollup_cells": (hi.top_rollup_cells, hi.TOP_ROLLUP_CELLS_SQL),
+    "top_rollup_cells": (hi.top_rollup_cells, None),
     "inventory_rollup": (hi.inventory_rollup, hi.INVENTORY_ROLLUP_SQL),
-    "best_worst_items": (hi.best_worst_items, hi.BEST_WORST_ITEMS_SQL),
+    "best_worst_items": (hi.best_worst_items, None),
     "class_revenue_share": (pe.class_revenue_share, None),
     "period_deviation": (pe.period_deviation, None),
     "brand_store_month_deviation": (pe.brand_store_month_deviation, None),
@@ -82,11 +82,11 @@ ANALYSES = {
     "worst_return_ratios": (lg.worst_return_ratios, None),
     "store_loyalty": (lg.store_loyalty, None),
     "warehouse_months": (lg.warehouse_months, None),
-    "multichannel_profile": (pr.multichannel_profile, pr.MULTICHANNEL_PROFILE_SQL),
-    "store_only_profile": (pr.store_only_profile, pr.STORE_ONLY_PROFILE_SQL),
+    "multichannel_profile": (pr.multichannel_profile, None),
+    "store_only_profile": (pr.store_only_profile, None),
     "catalog_geo_rollup": (pr.catalog_geo_rollup, pr.CATALOG_GEO_ROLLUP_SQL),
     "item_state_rollup": (pr.item_state_rollup, pr.ITEM_STATE_ROLLUP_SQL),
-    "income_band_customers": (pr.income_band_customers, pr.INCOME_BAND_CUSTOMERS_SQL),
+    "income_band_customers": (pr.income_band_customers, None),
     "cross_channel_yoy": (ch.cross_channel_yoy, None),
     "stock_shortfalls": (st.stock_shortfalls, None),
     "return_balance": (rt.return_balance, None),

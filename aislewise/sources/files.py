@@ -107,3 +107,24 @@ def concat(spark: SparkSession, target: str, parts: list[str]) -> bool:
         return False
     rename(spark, parts[0], target)
     return True
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; fails if it exists, also if another job is
+    just creating it."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's content."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -9,10 +9,6 @@ import os
 
 import duckdb
 
-from aislewise.schema import TABLES
-
-EXTRA_TABLES = ["customer", "supplier", "part", "orders", "lineitem", "nation", "region"]
-
 
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
@@ -20,10 +16,9 @@ def data_dir(sf: str) -> str:
 
 def run_sql(sql: str, root: str):
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(root):
+        path = os.path.join(root, file)
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()

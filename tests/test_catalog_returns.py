@@ -11,27 +11,10 @@ from aislewise.plans.ledgers import channel_ledger, channel_summary, declining_p
 from aislewise.plans.returns import return_balance
 from aislewise.plans.shoppers import promo_item_averages
 from aislewise.plans.stock import net_sales_shift
-from aislewise.sources.warehouse import Warehouse
 
 DAY = 2451180  # 1999-01-01
 
 
-@pytest.fixture(scope="module")
-def small(spark, sf001):
-    """Tables made from a column list and rows; columns not named are NULL."""
-
-    def build(**tables):
-        frames = {}
-        for name, (columns, rows) in tables.items():
-            schema = spark.read.parquet(f"{sf001}/{name}.parquet").schema
-            columns = columns.split()
-            full = [tuple(dict(zip(columns, row)).get(f.name) for f in schema) for row in rows]
-            frames[name] = spark.createDataFrame(full, schema)
-        return Warehouse(spark, sf001, frames=frames)
-
-    return build
-
-
 def test_returner_on_the_threshold_is_left_out(small):
     wh = small(
         customer_address=("ca_address_sk ca_state ca_city", [(1, "IL", "A"), (2, "IL", "B")]),
