@@ -53,6 +53,13 @@ def versus_average(value: Column, factor: float, total: Column, count: Column) -
     return F.signum(value * count.cast("decimal(12,0)") - share)
 
 
+def off_average(value: Column, total: Column, count: Column, share: float = 0.1) -> Column:
+    """Whether a value is more than ``share`` off a positive average of
+    total / count, on either side.  Exact, like ``versus_average``."""
+    gap = F.abs(value * count.cast("decimal(12,0)") - total)
+    return (total > 0) & (gap > F.lit(Decimal(str(share))) * total)
+
+
 def round_half_away(value: Column, places: int) -> Column:
     """Round a decimal value half away from zero to ``places`` decimals."""
     return F.round(value, places)

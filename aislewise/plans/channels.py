@@ -9,6 +9,7 @@ partial aggregation that collapses a heavy key before it is shuffled.
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -132,7 +133,7 @@ def balanced_items(wh, date=datetime.date(1998, 2, 19)):
     for a in cols:
         for b in cols:
             if a != b:
-                cond = cond & F.col(a).between(F.lit(0.9) * F.col(b), F.lit(1.1) * F.col(b))
+                cond = cond & F.col(a).between(F.lit(Decimal("0.9")) * F.col(b), F.lit(Decimal("1.1")) * F.col(b))
     average = (F.col("ss_item_rev") + F.col("cs_item_rev") + F.col("ws_item_rev")).cast("double") / 3
     out = both.where(cond).withColumn("average", average)
     return (out.select(F.col("i_item_id").alias("item_id"),

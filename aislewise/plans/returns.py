@@ -272,10 +272,10 @@ def returned_color_spend(wh, market_id=7, color="orchid", share=0.05):
               .join(items, F.col("ss_item_sk") == F.col("i_item_sk"))
               .where((F.col("s_zip") == F.col("ca_zip")) & (F.col("c_birth_country") != F.upper("ca_country")))
               .groupBy(*group).agg(F.when(F.sum("n") > 0, F.sum("paid")).alias("netpaid")))
-    threshold = groups.agg(F.lit(share) * F.avg("netpaid")).scalar()
+    total, count = (groups.agg(f("netpaid")).scalar() for f in (F.sum, F.count))
     return (groups.where(F.col("i_color") == color)
             .groupBy("c_last_name", "c_first_name", "s_store_name").agg(F.sum("netpaid").alias("paid"))
-            .where(F.col("paid") > threshold)
+            .where(versus_average(F.col("paid"), share, total, count) > 0)
             .select(F.col("c_last_name").alias("last_name"), F.col("c_first_name").alias("first_name"),
                     F.col("s_store_name").alias("store_name"), F.col("paid").cast("decimal(27,2)").alias("paid"))
             .orderBy("last_name", "first_name", "store_name"))

@@ -97,7 +97,8 @@ def unknown_references(wh) -> DataFrame:
     refer to: ``column``, ``parent``, ``key``."""
     used = _union([references(wh.table(name), columns) for name, columns in REFERENCES.items()]).distinct()
     known = _union([wh.table(t).select(F.lit(t).alias("parent"), F.col(k).alias("key")) for t, k in PARENTS.values()])
-    return used.join(known, ["parent", "key"], "left_anti")
+    # Some parent tables are tiny as files but hold millions of rows, so their size misleads Spark.
+    return used.join(known.hint("merge"), ["parent", "key"], "left_anti")
 
 
 @analysis

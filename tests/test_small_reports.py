@@ -2,8 +2,15 @@
 
 from decimal import Decimal as D
 
+import pytest
+
+from aislewise.plans.channels import balanced_items
+from aislewise.plans.geography import best_customer_sales
 from aislewise.plans.hierarchies import best_worst_items, hierarchy_rank, top_rollup_cells
+from aislewise.plans.periods import brand_store_month_deviation, period_deviation
 from aislewise.plans.profiles import income_band_customers, multichannel_profile, store_only_profile
+from aislewise.schema import table
+from aislewise.sources.delimited import parse_fields
 
 DAY = 2451180  # 1999-01-01
 ITEMS = ("i_item_sk i_category i_class i_brand i_product_name",
@@ -68,3 +75,43 @@ def test_customers_of_an_income_range_come_once_for_each_return(small):
     assert [tuple(r) for r in got.collect()] == [("one", ", Ann", 7)] * 2
     in_b = income_band_customers(people(small), city="B", income_low=0)
     assert [tuple(r) for r in in_b.collect()] == [("three", "D, C", 7)] * 2
+
+
+def test_revenues_exactly_ten_percent_apart_are_balanced(small):
+    """1.10 is 1.1 x 1.00, and the third lies between."""
+    line = lambda price: [(1, 1, 2450864, D(price))]  # 1998-02-19
+    wh = small(item=("i_item_sk i_item_id", [(1, "one")]),
+               store_sales=("ss_item_sk ss_ticket_number ss_sold_date_sk ss_ext_sales_price", line("1.05")),
+               catalog_sales=("cs_item_sk cs_order_number cs_sold_date_sk cs_ext_sales_price", line("1.10")),
+               web_sales=("ws_item_sk ws_order_number ws_sold_date_sk ws_ext_sales_price", line("1.00")))
+    row = balanced_items(wh).first()
+    assert (row.item_id, row.average) == ("one", pytest.approx(1.05))
+
+
+@pytest.mark.parametrize("low,high,found", [("0.90", "1.10", 0), ("9.00", "11.00", 0), ("0.89", "1.11", 2)])
+def test_periods_exactly_ten_percent_off_are_no_outliers(small, low, high, found):
+    wh = small(item=("i_item_sk i_manufact_id i_category i_class i_brand", [(1, 5, "Books", "personal", "x"), (2, 5, "Books", "musical", "x")]),
+               store=("s_store_sk s_store_name s_company_name", [(1, "s", "c")]),
+               store_sales=("ss_item_sk ss_ticket_number ss_sold_date_sk ss_store_sk ss_sales_price",
+                            [(item, day, day, 1, D(price)) for item in (1, 2)
+                             for day, price in ((2451911, low), (2452001, high), (2451546, low), (2451577, high))]))
+    assert period_deviation(wh).count() == found  # quarters of 2001
+    assert brand_store_month_deviation(wh, year=2000).count() == found  # months of 2000
+
+
+def test_best_customer_must_exceed_the_share(small):
+    sold = lambda customer, price: [(1, 100 * customer + n, DAY, customer, 1, D(price)) for n in range(5)]
+    wh = small(item=("i_item_sk i_item_desc", [(1, "d")]), customer_dim=("c_customer_sk c_customer_id", [(1, "a"), (2, "b")]),
+               store_sales=("ss_item_sk ss_ticket_number ss_sold_date_sk ss_customer_sk ss_quantity ss_sales_price",
+                            sold(1, "2.00") + sold(2, "1.90")),
+               catalog_sales=("cs_item_sk cs_order_number cs_sold_date_sk cs_bill_customer_sk cs_quantity cs_list_price",
+                              [(1, 1, DAY, 1, 1, D(3)), (1, 2, DAY, 2, 1, D(50))]),
+               web_sales=("ws_item_sk ws_order_number", []))
+    assert best_customer_sales(wh).first().sales == 3  # 9.50 is exactly 0.95 x 10.00
+
+
+def test_a_year_is_no_date(spark):
+    line = "|".join(["1", "AAAA", "1998"] + [""] * (len(table("date_dim").columns) - 3))
+    row = parse_fields(spark.createDataFrame([(line,)], "value string"), table("date_dim")).first()
+    assert row._malformed and row.d_date is None
+    assert not parse_fields(spark.createDataFrame([(line.replace("1998", "1998-01-02"),)], "value string"), table("date_dim")).first()._malformed
