@@ -146,12 +146,11 @@ def _buckets(batches, hubs: int):
 
 
 def _ordered(members: DataFrame) -> DataFrame:
-    """Members by bucket, those of the smallest components first.  As long as
-    all are alone, each bucket has an order of its own, so that a member meets
-    different hubs in different buckets; later an outlier comes first in all."""
-    own = F.when(F.col("weight") == 0, F.xxhash64("bucket", "id")).otherwise(F.xxhash64("id"))
+    """Members by bucket, those of the smallest components first, and
+    otherwise in one order for all buckets, so that a family that shares many
+    buckets meets the same few hubs in all of them."""
     return (members.repartition("bucket")
-            .sortWithinPartitions("bucket", "weight", own, "id")
+            .sortWithinPartitions("bucket", "weight", F.xxhash64("id"), "id")
             .select("bucket", "id", "n", "component"))
 
 
