@@ -11,13 +11,13 @@ so a customer with many lines never expands into all pairs of lines.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
 
 from pyspark.sql import functions as F
 
 from aislewise.functions.columns import versus_average
 from aislewise.functions import ratio
 from aislewise.operators.dates import on_dates
+from aislewise.operators.persons import any_of, in_person_band, persons_in_bands
 from aislewise.sources.warehouse import analysis
 
 
@@ -363,43 +363,43 @@ def return_balance(wh, dates=BALANCE_DATES):
             .orderBy("item_id", "sr_item_qty").limit(100))
 
 
-# Household and price bands of the web return reasons report: (buying
-# potential of both households, sales price range).
-REASON_HOUSEHOLD_BANDS = [(">10000", (100, 150)), ("1001-5000", (50, 100)), ("0-500", (150, 200))]
+# Bands of the web return reasons report: (marital status and education of
+# both persons, sales price range).
+REASON_PERSON_BANDS = [("M", "Advanced Degree", (100, 150)), ("S", "College", (50, 100)), ("W", "2 yr Degree", (150, 200))]
 # Refund address bands: (states, net profit range).
-REASON_ADDRESS_BANDS = [(("KY", "GA", "NM"), (100, 200)), (("MT", "OR", "IN"), (150, 300)),
-                        (("WI", "MO", "WV"), (50, 250))]
+REASON_ADDRESS_BANDS = [(("IN", "OH", "NJ"), (100, 200)), (("WI", "CT", "KY"), (150, 300)),
+                        (("LA", "IA", "AR"), (50, 250))]
 
 
 @analysis
-def web_return_reasons(wh, year=1998, household_bands=REASON_HOUSEHOLD_BANDS, address_bands=REASON_ADDRESS_BANDS,
+def web_return_reasons(wh, year=2000, person_bands=REASON_PERSON_BANDS, address_bands=REASON_ADDRESS_BANDS,
                        country="United States"):
-    """Average quantity, refund and fee per return reason for web returns
-    of one year's sales whose refunded and returning households have the
-    same profile, in household-and-price and state-and-profit bands."""
+    """Average quantity, refund and fee per return reason for web returns of
+    one year's sales where the refunded and the returning person have the same
+    marital status and education, in bands of these and price, and of state
+    and profit."""
     dates = wh.dim("date_dim").where(F.col("d_year") == year).select("d_date_sk")
-    homes = wh.dim("household_demographics").select("hd_demo_sk", "hd_buy_potential", "hd_dep_count")
-    h1 = homes.select(*[F.col(c).alias(f"{c}_1") for c in homes.columns])
-    h2 = homes.select(*[F.col(c).alias(f"{c}_2") for c in homes.columns])
+    refunded = persons_in_bands(wh, person_bands)
+    returning = refunded.select(*[F.col(c).alias(f"{c}_2") for c in refunded.columns])
     addresses = (wh.customer_address.where(F.col("ca_country") == country)
                  .select("ca_address_sk", "ca_state"))
-    pairs = (wh.web_sales.select("ws_sold_date_sk", "ws_item_sk", "ws_order_number", "ws_quantity",
+    # Few returns have two persons of one band, so they are found before the
+    # join to the sales.
+    returns = (wh.web_returns.select("wr_item_sk", "wr_order_number", "wr_refunded_cdemo_sk", "wr_returning_cdemo_sk",
+                                     "wr_refunded_addr_sk", "wr_reason_sk", "wr_refunded_cash", "wr_fee")
+               .join(refunded, F.col("wr_refunded_cdemo_sk") == F.col("cd_demo_sk"))
+               .join(F.broadcast(returning), (F.col("wr_returning_cdemo_sk") == F.col("cd_demo_sk_2"))
+                     & (F.col("cd_marital_status") == F.col("cd_marital_status_2"))
+                     & (F.col("cd_education_status") == F.col("cd_education_status_2")))
+               .join(addresses, F.col("wr_refunded_addr_sk") == F.col("ca_address_sk")))
+    sales = (wh.web_sales.select("ws_sold_date_sk", "ws_item_sk", "ws_order_number", "ws_quantity",
                                  "ws_sales_price", "ws_net_profit")
-             .transform(on_dates("ws_sold_date_sk", dates, "left_semi"))
-             .join(wh.web_returns.select("wr_item_sk", "wr_order_number", "wr_refunded_hdemo_sk",
-                                         "wr_returning_hdemo_sk", "wr_refunded_addr_sk", "wr_reason_sk",
-                                         "wr_refunded_cash", "wr_fee"),
-                   (F.col("ws_item_sk") == F.col("wr_item_sk")) & (F.col("ws_order_number") == F.col("wr_order_number")))
-             .join(h1, F.col("wr_refunded_hdemo_sk") == F.col("hd_demo_sk_1"))
-             .join(h2, F.col("wr_returning_hdemo_sk") == F.col("hd_demo_sk_2"))
-             .join(addresses, F.col("wr_refunded_addr_sk") == F.col("ca_address_sk")))
-    same_home = ((F.col("hd_buy_potential_1") == F.col("hd_buy_potential_2"))
-                 & (F.col("hd_dep_count_1") == F.col("hd_dep_count_2")))
-    home_band = reduce(lambda a, b: a | b, [(F.col("hd_buy_potential_1") == p) & F.col("ws_sales_price").between(*r)
-                                            for p, r in household_bands])
-    addr_band = reduce(lambda a, b: a | b, [F.col("ca_state").isin(list(s)) & F.col("ws_net_profit").between(*r)
-                                            for s, r in address_bands])
-    return (pairs.where(same_home & home_band & addr_band)
+             .transform(on_dates("ws_sold_date_sk", dates, "left_semi")))
+    pairs = sales.join(returns, (F.col("ws_item_sk") == F.col("wr_item_sk"))
+                       & (F.col("ws_order_number") == F.col("wr_order_number")))
+    return (pairs.where(any_of(in_person_band(band, "ws_sales_price") for band in person_bands))
+            .where(any_of(F.col("ca_state").isin(list(states)) & F.col("ws_net_profit").between(*profit)
+                          for states, profit in address_bands))
             .groupBy("wr_reason_sk")
             .agg(F.avg("ws_quantity").cast("double").alias("avg_quantity"),
                  F.avg("wr_refunded_cash").cast("double").alias("avg_refund"),
