@@ -22,6 +22,8 @@ DAMPING, ROUNDS = 0.5, 8
 #: A host is blocked from this distrust on, if it exceeds its trust: at least
 #: half of what reaches the host against its links stems from blocked pages.
 LEAST_DISTRUST = 0.5
+#: The tasks that the pages of one host are dealt to when they get its trust.
+HOST_PARTS = 8
 
 
 class UrlRule(NamedTuple):
@@ -34,9 +36,12 @@ RULES = (UrlRule("com", "/", "allow"), UrlRule("example.com", "/en/", "block"),
          UrlRule("net", "/es/", "block"), UrlRule("net", "/fr/", "block"))
 
 
+def lower_ascii(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_of(url: Column) -> Column:
-    host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(lower_ascii(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
@@ -53,19 +58,12 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Links between hosts (``source``, ``target``, ``n``): those in the pages'
-    markup, and one each way between a host and the domain right above it."""
-    targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?\s*(https?://[^"'\s>]+)"""), F.lit(1))
-    written = pages.select(F.col("host").alias("source"), F.explode(targets).alias("url")).select(
-        "source", host_of(F.col("url")).alias("target"))
-    above = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    domains = pages.select("host", above.alias("above")).distinct().where("above <> ''")
-    # One level of domains above domains is enough for www.name.example.org.
-    domains = domains.union(domains.select(F.col("above").alias("host"), F.regexp_extract("above", r"^[^.]+\.([^.]+\..+)$", 1)
-                                           .alias("above")).distinct().where("above <> ''")).distinct()
-    both = domains.select("host", "above").union(domains.select("above", "host")).toDF("source", "target")
-    return written.union(both).where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(
-        F.count("*").alias("n"))
+    """Links between different hosts (``source``, ``target``, ``n``) in the
+    pages' markup, with a scheme or beginning with ``//``.  Sharing a domain
+    is no link: neighbours under ``co.uk`` say nothing about each other."""
+    targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""), F.lit(1))
+    written = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target")).withColumn("target", lower_ascii(F.col("target")))
+    return written.where("source <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
 def spread(links: DataFrame, hosts: DataFrame, seed: str, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
@@ -117,7 +115,10 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
     distrust = spread(back, hosts, "blocked")
     hosts = trust.withColumnRenamed("rank", "trust").join(distrust.withColumnRenamed("rank", "distrust"), "host")
     blocked = (F.col("distrust") >= LEAST_DISTRUST) & (F.col("distrust") > F.col("trust"))
-    return judged.join(hosts, "host", "left").select(
+    # One host may hold a third of all pages, so each host's figures go to several parts.
+    parted = hosts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    judged = judged.withColumn("part", F.pmod(F.hash("page_id", "path"), F.lit(HOST_PARTS)))
+    return judged.join(parted, ["host", "part"], "left").select(
         "page_id", "host", "path", F.col("own.rule").alias("rule"),
         F.coalesce("own.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "trust", "distrust")
 

@@ -2,7 +2,7 @@
 
 from aislewise.llm.layouts import sample_pages
 from aislewise.llm.main_text import Page, decode, extract_main_text, node_features, node_model
-from aislewise.llm.url_trust import judge_urls
+from aislewise.llm.url_trust import UrlRule, judge_urls
 
 
 def test_main_text_of_unseen_layouts():
@@ -46,6 +46,18 @@ def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
     assert {got[i].verdict for i in range(7, 11)} == {"allow"}
 
 
+def test_hosts_of_one_domain_are_no_links(spark):
+    """Only links in pages spread distrust, those without a scheme too."""
+    rows = [(f"http://spam{i}.co.uk/x/1", None) for i in range(6)]
+    rows += [("http://innocent.co.uk/", None), ("http://fan.co.uk/", '<a href="//SPAM1.co.uk/x/">x</a>')]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    rules = tuple(UrlRule(f"spam{i}.co.uk", "/x/", "block") for i in range(6))
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules).collect()}
+    assert got == {i: "block" for i in range(6)} | {6: "allow", 7: "block"}
+    assert judge_urls(pages.limit(0)).count() == 0
+    assert judge_urls(pages.union(pages)).count() == 2 * len(rows)
+
+
 def test_url_rules_and_hosts(spark):
     urls = ["http://WWW.Example.com/en/1", "https://m.example.com/en/2", "http://example.com/de/", "http://a.net/es/1?x", "http://a.net/xx",
             "http://com", None, "no host", "http://b.org/", "ftp://x.net#/es/"]
