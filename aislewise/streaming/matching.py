@@ -7,9 +7,11 @@ days after the sale), so Spark drops a sale from the join state once no
 return can still reach it, and a return once no sale can.  Every pair is
 emitted exactly once, whichever side arrives first.
 
-Rows without a date cannot be placed in time.  Both streams therefore also
-log their (ticket, item, date) keys; when the result is read, pairs with a
-missing date and returns that never met a sale are completed from the logs.
+Some pairs never leave the stream: rows without a date cannot be placed in
+time, and a row that comes after its watermark, or a return dated outside the
+horizon, is dropped.  Both streams therefore also log their (ticket, item,
+date) keys; when the result is read, every pair that the logs hold and the
+stream missed is added, as are the returns without any sale.
 All outputs are written per micro-batch id, so a replayed batch overwrites
 its own output after a restart.
 """
@@ -67,15 +69,16 @@ def read_return_matching(spark: SparkSession, out_dir: str) -> DataFrame:
                   "ticket_number bigint, item_sk bigint, sold_date_sk bigint, returned_date_sk bigint")
     sales = _read(spark, f"{out_dir}/sales", "s_ticket bigint, s_item bigint, sold_date_sk bigint")
     returns = _read(spark, f"{out_dir}/returns", "r_ticket bigint, r_item bigint, returned_date_sk bigint")
-    keys = (F.col("r_ticket") == F.col("s_ticket")) & (F.col("r_item") == F.col("s_item"))
-    undated = (returns.join(sales, keys)
-               .where(F.col("sold_date_sk").isNull() | F.col("returned_date_sk").isNull())
-               .select(F.col("r_ticket").alias("ticket_number"), F.col("r_item").alias("item_sk"),
-                       "sold_date_sk", "returned_date_sk"))
-    alone = (returns.join(sales.select("s_ticket", "s_item").distinct(), keys, "left_anti")
-             .select(F.col("r_ticket").alias("ticket_number"), F.col("r_item").alias("item_sk"),
-                     F.lit(None).cast("bigint").alias("sold_date_sk"), "returned_date_sk"))
-    return (pairs.unionByName(undated).unionByName(alone)
+    sold = sales.groupBy("s_ticket", "s_item", "sold_date_sk").agg(F.count(F.lit(1)).alias("sold"))
+    returned = returns.groupBy(F.col("r_ticket").alias("ticket_number"), F.col("r_item").alias("item_sk"), "returned_date_sk").agg(
+        F.count(F.lit(1)).alias("returned"))
+    due = returned.join(sold, (F.col("ticket_number") == F.col("s_ticket")) & (F.col("item_sk") == F.col("s_item")), "left")
+    # Repeated rows count: n equal returns and m equal sales make n x m pairs.
+    found = pairs.select(*PAIR_COLUMNS, F.lit(-1).cast("bigint").alias("n"))
+    missed = (due.select(*PAIR_COLUMNS, (F.col("returned") * F.coalesce("sold", F.lit(1))).alias("n")).unionByName(found)
+              .groupBy(*PAIR_COLUMNS).agg(F.sum("n").alias("n")).where("n > 0")
+              .select(*PAIR_COLUMNS, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n")))).drop("col"))
+    return (pairs.select(*PAIR_COLUMNS).unionByName(missed)
             .withColumn("lag_days", F.col("returned_date_sk") - F.col("sold_date_sk")))
 
 

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from aislewise.streaming.matching import read_return_matching, return_matching
 from aislewise.streaming.running import read_stock_levels, read_store_revenue, stock_levels, store_revenue
 
 
@@ -61,7 +62,6 @@ def test_stock_levels_ignore_older_late_rows(spark, odd_dir, scratch_dir):
 
 
 def test_return_matching_equals_batch_left_join(spark, odd_dir, scratch_dir):
-    from aislewise.streaming.matching import read_return_matching, return_matching
     sales = spark.read.parquet(f"{odd_dir}/store_sales.parquet")
     returns = spark.read.parquet(f"{odd_dir}/store_returns.parquet")
     src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
@@ -83,3 +83,17 @@ def test_return_matching_equals_batch_left_join(spark, odd_dir, scratch_dir):
                         F.col("sr_returned_date_sk").alias("returned_date_sk"))
                 .withColumn("lag_days", F.col("returned_date_sk") - F.col("sold_date_sk")))
     assert _same(read_return_matching(spark, out), expected)
+
+
+def test_pairs_that_the_stream_missed_are_added(spark, scratch_dir):
+    """Of two equal returns one pair was streamed; the others were late, outside the horizon, undated or unsold."""
+    day = 2451180
+    for name, columns, rows in (
+            ("pairs", "ticket_number bigint, item_sk bigint, sold_date_sk bigint, returned_date_sk bigint", [(1, 1, day, day + 5)]),
+            ("sales", "s_ticket bigint, s_item bigint, sold_date_sk bigint", [(1, 1, day), (2, 1, day), (3, 1, None)]),
+            ("returns", "r_ticket bigint, r_item bigint, returned_date_sk bigint",
+             [(1, 1, day + 5), (1, 1, day + 5), (2, 1, day + 400), (3, 1, day), (4, 1, day), (None, 1, None)])):
+        spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/{name}")
+    got = sorted((tuple(r) for r in read_return_matching(spark, scratch_dir).collect()), key=str)
+    assert got == sorted([(1, 1, day, day + 5, 5)] * 2 + [(2, 1, day, day + 400, 400), (3, 1, None, day, None), (4, 1, None, day, None),
+                                                          (None, 1, None, None, None)], key=str)
