@@ -9,6 +9,7 @@ most likely labelling under that rule wins.
 
 from __future__ import annotations
 
+import collections
 import functools
 import re
 from html.parser import HTMLParser
@@ -55,6 +56,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.kinds = ["html"], [-1], [()]
         self.texts: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.open, self.places = ["html"], [0]
+        self.where = collections.defaultdict(list, html=[0])  # places in ``open`` of each tag
         self.silent, self.linked, self.parts, self.in_links = 0, 0, [], 0
         self.feed(html)
         self.close()
@@ -69,35 +71,36 @@ class Page(HTMLParser):
 
     def _pop(self, at: int):
         for tag in self.open[at:]:
+            self.where[tag].pop()
             self.silent -= tag in SILENT
             self.linked -= tag == "a"
         if any(tag in BLOCKS for tag in self.open[at:]):
             self._end_block()
         del self.open[at:], self.places[at:]
 
+    def _last(self, tags) -> int:
+        """The place of the innermost open element of these kinds, 0 if none is open."""
+        return max((self.where[tag][-1] for tag in tags if self.where[tag]), default=0)
+
     def _end_head(self):
-        self._pop(self.open.index("head"))
+        self._pop(self.where["head"][0])
 
     def handle_starttag(self, tag, attrs):
-        if "head" in self.open and tag not in IN_HEAD and (
-                tag == "body" or not ("noscript" in self.open or "template" in self.open)):
+        if self.where["head"] and tag not in IN_HEAD and (tag == "body" or not self._last(("noscript", "template"))):
             self._end_head()
         if tag in VOID:
             self.parts.append(" ")
             if tag == "hr":
                 self._end_block()
             return
-        if tag in ("html", "body") and tag in self.open:
+        if tag in ("html", "body") and self.where[tag]:
             return
         if tag in BLOCKS or tag == "body":
-            if "p" in self.open:
-                self._pop(self.open.index("p"))
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.open[k] in ENDS.get(tag, ()):
-                    self._pop(k)
-                    break
-                if self.open[k] in ("ul", "ol", "dl", "table"):
-                    break
+            if self.where["p"]:
+                self._pop(self.where["p"][0])
+            ended = self._last(ENDS.get(tag, ()))
+            if ended > self._last(("ul", "ol", "dl", "table")):
+                self._pop(ended)
             self._end_block()
             words = [w for name, value in attrs if name in ("class", "id", "role") and value for w in _SPLIT.split(value.lower())]
             self.tags.append(tag)
@@ -106,13 +109,14 @@ class Page(HTMLParser):
             self.places.append(len(self.tags) - 1)
         else:
             self.places.append(self.places[-1])
+        self.where[tag].append(len(self.open))
         self.open.append(tag)
         self.silent += tag in SILENT
         self.linked += tag == "a"
 
     def handle_endtag(self, tag):
-        if tag in self.open[1:] and tag != "body":
-            self._pop(len(self.open) - 1 - self.open[::-1].index(tag))
+        if self._last((tag,)) and tag != "body":
+            self._pop(self.where[tag][-1])
 
     def handle_data(self, data):
         if self.open[-1] == "head" and data.strip():

@@ -1,5 +1,7 @@
 """Page operators, on pages made up for the test."""
 
+import time
+
 from aislewise.llm.layouts import sample_pages
 from aislewise.llm.main_text import Page, decode, extract_main_text, node_features, node_model
 from aislewise.llm.url_trust import UrlRule, judge_urls
@@ -33,6 +35,14 @@ def test_head_without_end_tag():
     assert read("<head><noscript>Unclosed<body><p>Words.") == ["Words."]
 
 
+def test_deeply_nested_pages_take_time_in_proportion():
+    start, deep = time.process_time(), 100_000
+    page = Page("<div>" * deep + "<li>One.<li>Two." * 1_000 + "<p>Three.</p>" * 1_000 + "</div>" * deep + "<p>Last.")
+    assert [text for _, text, _ in page.texts] == ["One.", "Two."] * 1_000 + ["Three."] * 1_000 + ["Last."]
+    assert len(decode(page.parents, node_features(page)[:, 0])) == len(page.tags)
+    assert time.process_time() - start < 60
+
+
 def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
     bad, good = '<a href="http://bad.net/es/">x</a>', '<a href="http://good.com/">x</a>'
     rows = [("http://bad.net/es/1", None), ("http://good.com/1", None), ("http://fan.org/", bad * 3), ("http://friend.org/", '<a href="http://fan.org/">x</a>'),
