@@ -25,6 +25,8 @@ DISCOUNT = 0.75
 #: language's by this much, plus so many standard errors of a text its length.
 EXCESS, ERRORS = 1.5, 6.0
 BLOCK_CHARACTERS = 1_000_000
+#: Characters whose chances are held at once: a few hundred bytes for each.
+STEP_CHARACTERS = 250_000
 #: Words remembered by a task while it judges texts.
 MOST_WORDS = 400_000
 
@@ -166,9 +168,16 @@ class LanguageModels:
     def losses(self, words: list[str]) -> np.ndarray:
         """The negative log-likelihood of each word, by language."""
         codes, place, ends = _codes([f" {w} " for w in words])
-        loss = -np.log(self._probabilities(codes, place))
-        loss[place == 0] = 0
-        return np.add.reduceat(loss, np.append(0, ends[:-1]), axis=0)
+        starts, out = np.append(0, ends[:-1]), np.zeros((len(words), len(self.languages)))
+        for first in range(0, len(codes), STEP_CHARACTERS):
+            # A word may be a whole text without spaces, so characters are
+            # judged step by step, each with the run before it.
+            end, before = min(first + STEP_CHARACTERS, len(codes)), max(first - ORDER, 0)
+            loss = -np.log(self._probabilities(codes[before:end], place[before:end])[first - before:])
+            loss[place[first:end] == 0] = 0
+            word, last = np.searchsorted(starts, [first, end - 1], side="right") - 1
+            out[word:last + 1] += np.add.reduceat(loss, np.append(first, starts[word + 1:last + 1]) - first, axis=0)
+        return out
 
 
 def _codes(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
