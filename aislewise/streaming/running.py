@@ -30,13 +30,13 @@ def day_of_key(date_sk):
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, file_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files of one table in ``source_dir`` as a stream, oldest first."""
+    """Parquet files of one table as a stream, oldest first: all files in
+    ``source_dir``, or what matches ``file_glob`` there, be it files or folders
+    of files."""
     reader = spark.readStream.schema(table(name).struct).option("maxFileAge", ANY_AGE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}" if file_glob else source_dir)
 
 
 def store_revenue(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None,

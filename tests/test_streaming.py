@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from aislewise.streaming.matching import read_return_matching, return_matching
+from aislewise.streaming.matching import read_return_matching, return_matching, streaming_return_matching
+from aislewise.streaming.rollup import streaming_sales_rollup
 from aislewise.streaming.running import read_stock_levels, read_store_revenue, stock_levels, store_revenue
 
 
@@ -97,3 +98,13 @@ def test_pairs_that_the_stream_missed_are_added(spark, scratch_dir):
     got = sorted((tuple(r) for r in read_return_matching(spark, scratch_dir).collect()), key=str)
     assert got == sorted([(1, 1, day, day + 5, 5)] * 2 + [(2, 1, day, day + 400, 400), (3, 1, None, day, None), (4, 1, None, day, None),
                                                           (None, 1, None, None, None)], key=str)
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd_dir, scratch_dir):
+    """A table is one file or a folder of part files; the streams return the same rows for both."""
+    for name in ("store_sales", "store_returns", "catalog_sales", "web_sales", "inventory", "item", "date_dim"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for query in (streaming_return_matching, streaming_sales_rollup):
+        expected = query(spark, odd_dir)
+        assert expected.count() > 0
+        assert _same(query(spark, scratch_dir), expected)
