@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.streaming.matching import read_return_matching, return_matching, streaming_return_matching
 from aislewise.streaming.rollup import streaming_sales_rollup
 from aislewise.streaming.running import (read_stock_levels, read_store_revenue, stock_levels, store_revenue,
-                                         streaming_stock_levels)
+                                         streaming_stock_levels, streaming_store_revenue)
 
 
 def _write_files(df, folder, scratch, piece, pieces):
@@ -105,7 +105,7 @@ def test_streams_read_tables_stored_as_folders(spark, odd_dir, scratch_dir):
     """A table is one file or a folder of part files; the streams return the same rows for both."""
     for name in ("store_sales", "store_returns", "catalog_sales", "web_sales", "inventory", "item", "date_dim"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
-    for query in (streaming_stock_levels, streaming_return_matching, streaming_sales_rollup):
+    for query in (streaming_store_revenue, streaming_stock_levels, streaming_return_matching, streaming_sales_rollup):
         expected = query(spark, odd_dir)
         assert expected.count() > 0
         assert _same(query(spark, scratch_dir), expected)
