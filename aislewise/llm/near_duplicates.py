@@ -1,4 +1,4 @@
-"""Near-duplicate documents by HyperMinHash sketches.
+"""Near-duplicate documents by HyperMinHash sketches and exact comparison.
 
 Two documents are near duplicates when the Jaccard similarity of their sets
 of word runs (shingles) reaches a threshold.  The steps:
@@ -8,14 +8,17 @@ of word runs (shingles) reaches a threshold.  The steps:
    leading zeros and the 10 bits that follow.  Texts with equal sets are one
    class from here on, so thousands of exact copies cost as much as one text.
 2. Bands of four registers put similar classes into common buckets.
-3. In each bucket a few members, the hubs, are compared with all the others.
-   Pairs pass if the similarity estimated from registers, less expected
-   chance agreements, comes near the threshold, and are then confirmed on the
-   full shingle sets.
-4. Hubs that have met everybody leave the bucket, and new ones are taken, more
-   each time, until each bucket holds a single component.  So no link that
-   joins two components goes untested, and one large family is settled by a
-   few hubs and its outliers instead of all its pairs.
+3. Shingles that no other class in a bucket has can't be common to two texts.
+   A class with too many of them is linked with nothing and leaves; the same
+   count rules out most other pairs that are not similar enough.
+4. In each bucket a few members, the hubs, are compared with all the others on
+   the full shingle sets.  Members with the fewest shingles of their own come
+   first: they are at the centre of a family, and links to them join nearly
+   all of it.
+5. Hubs that have met everybody leave the bucket, and new ones are taken, now
+   many at a time, until each bucket holds a single component.  So no link that
+   joins two components goes untested.  The few members still there take their
+   shingle sets along, and only links between components leave a bucket.
 """
 
 from __future__ import annotations
@@ -34,11 +37,8 @@ from aislewise.llm.words import BLANKS, lower_ascii, mix, runs, text_blocks, wor
 REGISTERS = 128
 MANTISSA_BITS = 10
 BAND_ROWS = 4
-#: Hubs of a bucket in the first round, and the factor for each next round.
-HUBS, MORE_HUBS = 4, 4
-#: How far below the threshold an estimate may lie and still be confirmed:
-#: over five standard deviations of an estimate from 128 registers.
-MARGIN = 0.2
+#: Hubs of a bucket in the first round, and in each round after it.
+HUBS, NEXT_HUBS = 4, 4096
 #: Bits of the bitmap that preselects texts for the exact comparison (8 MB).
 MARKS = 2**26
 
@@ -66,6 +66,11 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(filled, ((zeros + 1) << MANTISSA_BITS) + mantissa, 0).astype(np.uint16)
 
 
+def set_key(shingles: np.ndarray) -> bytes:
+    """128 bits that tell a shingle set from all others."""
+    return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum()]).tobytes()
+
+
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """One row per document: id, set size, 128-bit key of the set, registers."""
 
@@ -75,7 +80,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 if len(s):
-                    keys.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum()]).tobytes())
+                    keys.append(set_key(s))
                     regs.append(registers(s).tobytes())
                 else:
                     keys.append(None)
@@ -108,7 +113,7 @@ def fill_empty(table: np.ndarray) -> np.ndarray:
 
 
 def band_keys(classes: DataFrame) -> DataFrame:
-    """A row for each class and band: bucket, class id, set size."""
+    """A row for each class (``key``, ``id``, ``registers``) and band, with its bucket."""
 
     def run(batches):
         for batch in batches:
@@ -124,56 +129,108 @@ def band_keys(classes: DataFrame) -> DataFrame:
                 keys[:, b] = key
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), bands)),
-                 pa.array(np.repeat(batch.column(1).to_numpy(), bands))], ["bucket", "id", "n"])
+                 pa.array(np.repeat(batch.column(1).to_numpy(), bands))], ["bucket", "key", "id"])
 
-    return classes.select("id", "n", "registers").mapInArrow(run, "bucket long, id long, n long")
+    return classes.select("key", "id", "registers").mapInArrow(run, "bucket long, key long, id long")
 
 
 def _buckets(batches, hubs: int):
-    """Walk through members ordered by bucket: their columns, the first row of
-    each member's bucket, its place in it, and how many leading rows were seen
-    before.  Only the hubs of the current bucket are held between batches, and
-    places from ``hubs`` on may be given too low, but not below ``hubs``."""
-    head = np.zeros((4, 0), np.int64)
+    """Walk through members ordered by bucket: the rows, where each bucket
+    starts among them, and how many leading rows were seen before.  Only the
+    hubs of the current bucket are held between batches."""
+    head = None
     for batch in batches:
-        rows = np.concatenate([head, np.stack([batch.column(i).to_numpy() for i in range(4)])], axis=1)
-        if rows.shape[1]:
-            new = np.append(True, rows[0, 1:] != rows[0, :-1])
-            starts = np.flatnonzero(new)
-            start = starts[np.cumsum(new) - 1]
-            yield rows, start, np.arange(rows.shape[1]) - start, head.shape[1]
-            head = rows[:, starts[-1]:starts[-1] + hubs].copy()
-
-
-def _ordered(members: DataFrame) -> DataFrame:
-    """Members by bucket, those of the smallest components first, and
-    otherwise in one order for all buckets, so that a family that shares many
-    buckets meets the same few hubs in all of them."""
+        if batch.num_rows:
+            rows = batch if head is None else pa.concat_batches([head, batch])
+            bucket = rows.column(0).to_numpy()
+            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            yield rows, starts, 0 if head is None else head.num_rows
+            head = rows.slice(starts[-1], hubs)
+
+
+def _places(starts: np.ndarray, n: int) -> np.ndarray:
+    """The place of each of ``n`` rows in its bucket, from 0."""
+    return np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))
+
+
+MEMBER = ["bucket", "key", "id", "n", "shared", "component"]
+
+
+def _ordered(members: DataFrame, *more: str) -> DataFrame:
+    """Members by bucket, those of the smallest components first, then those
+    with the fewest shingles of their own, and otherwise in one order for all
+    buckets, so that a family that shares many buckets meets the same few hubs
+    in all of them."""
     return (members.repartition("bucket")
-            .sortWithinPartitions("bucket", "weight", F.xxhash64("id"), "id")
-            .select("bucket", "id", "n", "component"))
+            .sortWithinPartitions("bucket", "weight", F.expr("(n - shared) / n"), F.xxhash64("key"), "key")
+            .select(*MEMBER, *more))
+
+
+def similar_sizes(n, shared, m, others, threshold: float):
+    """Whether sets of ``n`` and ``m`` shingles, of which only ``shared`` and
+    ``others`` occur anywhere else, can have enough in common."""
+    return (1 + threshold) * np.minimum(shared, others) >= threshold * (n + m) - 1e-6
 
 
 def hub_pairs(members: DataFrame, hubs: int, threshold: float) -> DataFrame:
     """Pair the first ``hubs`` members of each bucket with all after them,
-    unless they are in one component or their sizes rule the similarity out.
-    ``members`` has bucket, id, n, component and weight
-    (the component's size, 0 before any is known)."""
+    unless they are in one component or too different in size: the ids ``a``
+    and ``b`` and the classes' keys ``x`` and ``y``."""
 
     def run(batches):
-        for rows, start, place, _ in _buckets(batches, hubs):
+        for rows, starts, seen in _buckets(batches, hubs):
+            _, key, id_, n, shared, component = (rows.column(i).to_numpy() for i in range(len(MEMBER)))
+            place = _places(starts, len(key))
             for h in range(min(hubs, int(place.max()))):
                 other = np.flatnonzero(place > h)
-                hub = start[other] + h
-                a, b = rows[2, hub], rows[2, other]
-                good = ((rows[3, hub] != rows[3, other])
-                        & (np.minimum(a, b) >= threshold * np.maximum(a, b) - 1e-9))
+                other = other[other >= seen]
+                hub = other - place[other] + h
+                good = ((component[hub] != component[other])
+                        & similar_sizes(n[hub], shared[hub], n[other], shared[other], threshold))
                 if good.any():
-                    x, y = rows[1, hub[good]], rows[1, other[good]]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))],
-                                                     ["a", "b"])
+                    one, two = hub[good], other[good]
+                    swap = key[one] > key[two]
+                    one, two = np.where(swap, two, one), np.where(swap, one, two)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (id_[one], id_[two], key[one], key[two])],
+                                                     ["a", "b", "x", "y"])
 
-    return _ordered(members).mapInArrow(run, "a long, b long").distinct()
+    return _ordered(members).mapInArrow(run, "a long, b long, x long, y long").distinct()
+
+
+def hub_links(members: DataFrame, sets: DataFrame, hubs: int, threshold: float) -> DataFrame:
+    """Compare the first ``hubs`` members of each bucket with all after them on
+    their shingle sets, and return links (``a``, ``b``) that join all
+    components between which there are any."""
+    percent = round(threshold * 10_000)
+
+    def run(batches):
+        for rows, starts, seen in _buckets(batches, hubs):
+            _, _, id_, n, shared, component = (rows.column(i).to_numpy() for i in range(len(MEMBER)))
+            component, links = component.copy(), []
+            words = np.unique(np.frombuffer(b"".join(rows.column(len(MEMBER)).to_pylist()), np.uint64), return_inverse=True)[1]
+            bounds, marked = np.append(0, np.cumsum(n)), np.zeros(len(words), bool)
+            for first, last in zip(starts, np.append(starts[1:], len(n))):
+                for hub in range(first, min(first + hubs, last - 1)):
+                    after = max(hub + 1, seen)
+                    other = after + np.flatnonzero(
+                        (component[after:last] != component[hub])
+                        & similar_sizes(n[hub], shared[hub], n[after:last], shared[after:last], threshold))
+                    if not len(other):
+                        continue
+                    start, own = other[0], words[bounds[hub]:bounds[hub + 1]]
+                    marked[own] = True
+                    common = np.add.reduceat(marked[words[bounds[start]:bounds[last]]], bounds[start:last] - bounds[start],
+                                             dtype=np.int64)[other - start]
+                    marked[own] = False
+                    linked = other[10_000 * common >= percent * (n[hub] + n[other] - common)]
+                    joined, at = np.unique(component[linked], return_index=True)
+                    links += [(id_[hub], id_[i]) for i in linked[at]]
+                    here = component[first:last]
+                    here[np.isin(here, joined)] = component[hub]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return _ordered(members.join(sets.select("key", "shingles"), "key"), "shingles").mapInArrow(run, "a long, b long")
 
 
 def unsettled(members: DataFrame, labels: DataFrame, hubs: int) -> DataFrame:
@@ -181,14 +238,16 @@ def unsettled(members: DataFrame, labels: DataFrame, hubs: int) -> DataFrame:
     these still belong to several components by the new ``labels``."""
 
     def run(batches):
-        for rows, _, place, seen in _buckets(batches, hubs):
-            rest = rows[:3, seen:][:, place[seen:] >= hubs]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rest], ["bucket", "id", "n"])
+        for rows, starts, seen in _buckets(batches, hubs):
+            place = _places(starts, rows.num_rows)
+            place[:seen] = 0
+            yield rows.select(MEMBER[:-1]).filter(pa.array(place >= hubs))
 
     sizes = labels.groupBy("component").agg(F.count("*").alias("weight"))
-    rest = (_ordered(members).mapInArrow(run, "bucket long, id long, n long")
+    large = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > hubs)
+    rest = (_ordered(members.join(large, "bucket", "left_semi")).mapInArrow(run, "bucket long, key long, id long, n long, shared long")
             .join(labels.join(sizes, "component").withColumnRenamed("node", "id"), "id", "left")
-            .select("bucket", "id", "n", F.coalesce("component", "id").alias("component"),
+            .select(*MEMBER[:-1], F.coalesce("component", "id").alias("component"),
                     F.coalesce("weight", F.lit(1)).alias("weight")))
     return saved(mixed_buckets(rest))
 
@@ -199,27 +258,6 @@ def mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket", "left_semi")
 
 
-def estimated(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Keep the pairs whose registers put their similarity at ``least`` or more."""
-
-    def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = _matrix(batch.column(2)), _matrix(batch.column(4))
-            n, m = (batch.column(i).to_numpy().astype(float) for i in (3, 5))
-            # Registers of different texts agree by chance at this rate.
-            chance = 0.17 * 2.0 ** -MANTISSA_BITS * 4 * n * m / (n + m) ** 2
-            used = np.maximum(((x > 0) | (y > 0)).sum(1), 1)
-            similarity = ((x == y) & (x > 0)).sum(1) / used - chance
-            kept = pa.array(similarity >= least)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept), batch.column(1).filter(kept)], ["a", "b"])
-
-    side = lambda c: classes.select(F.col("id").alias(c), F.col("registers").alias(f"r{c}"), F.col("n").alias(f"n{c}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "ra", "na", "rb", "nb")
-            .mapInArrow(run, "a long, b long"))
-
-
 def mark_of(column: str) -> Column:
     return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(MARKS))
 
@@ -237,18 +275,46 @@ def marked_ids(ids: DataFrame) -> np.ndarray:
     return marks
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Keep the pairs whose full shingle sets reach the threshold."""
-    percent = round(threshold * 10_000)
+def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of ``classes`` (``key``, ``id``): ``key``, size ``n``, ``shingles``."""
 
-    def sets(batches):
+    def run(batches):
         marks = sent.value
         for batch in batches:
-            mark = batch.column(2).to_numpy()
+            mark = batch.column(1).to_numpy()
             batch = batch.filter(pa.array((marks[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
+            sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())],
-                ["id", "shingles"])
+                [pa.array([set_key(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "n", "shingles"])
+
+    sent = docs.sparkSession.sparkContext.broadcast(marked_ids(classes.select("id")))
+    return (docs.select(F.col("text").cast("string"), mark_of("doc_id").alias("mark"))
+            .mapInArrow(run, "set_key binary, n long, shingles binary")
+            .select(F.xxhash64("set_key").alias("key"), "n", "shingles")
+            .join(classes, "key", "left_semi").dropDuplicates(["key"]))
+
+
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """For each set its size ``n`` and how many of its shingles are also in another one (``shared``)."""
+
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):  # each set becomes hundreds of rows
+                sizes = part.column(1).to_numpy()
+                shingles = np.frombuffer(b"".join(part.column(2).to_pylist()), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(np.repeat(part.column(0).to_numpy(), sizes))],
+                                                 ["shingle", "key"])
+
+    own = (sets.select("key", "n", "shingles").mapInArrow(run, "shingle long, key long")
+           .groupBy("shingle").agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
+           .groupBy("key").agg(F.count("*").alias("own")))
+    return sets.select("key", "n").join(own, "key", "left").select("key", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Keep the pairs whose full shingle sets reach the threshold."""
+    percent = round(threshold * 10_000)
 
     def run(batches):
         for batch in batches:
@@ -262,12 +328,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: float) -
             kept = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(kept), batch.column(1).filter(kept)], ["a", "b"])
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sent = docs.sparkSession.sparkContext.broadcast(marked_ids(involved))
-    full = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), mark_of("doc_id").alias("mark"))
-            .mapInArrow(sets, "id long, shingles binary").join(involved, "id", "left_semi"))
-    side = lambda c: full.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long")
+    side = lambda c: sets.select(F.col("key").alias(c), F.col("shingles").alias(f"s{c}"))
+    return pairs.join(side("x"), "x").join(side("y"), "y").select("a", "b", "sx", "sy").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -284,15 +346,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     rows = saved(sketches(docs, words))
     classes = saved(rows.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")))
-    members = saved(mixed_buckets(band_keys(classes).withColumns(
-        {"component": F.col("id"), "weight": F.lit(0).cast("long")})))
-    links, labels, hubs = None, None, HUBS
+    members = saved(mixed_buckets(band_keys(classes.withColumn("key", F.xxhash64("set_key"))).withColumn("component", F.col("id"))))
+    sets = saved(class_sets(docs, members.select("key", "id").distinct(), words))
+    able = shared_shingles(sets).where(F.col("shared") >= threshold * F.col("n") - 1e-6)
+    members = saved(mixed_buckets(members.join(able, "key").withColumn("weight", F.lit(0).cast("long"))))
+    labels, hubs = None, HUBS
     while not members.isEmpty():
-        pairs = saved(estimated(hub_pairs(members, hubs, threshold), classes, threshold - MARGIN))
-        found = confirmed(pairs, docs, words, threshold)
-        labels = connected_components(found if links is None else found.union(links))
-        links = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        members, hubs = unsettled(members, labels, hubs), hubs * MORE_HUBS
+        if labels is None:
+            labels = connected_components(confirmed(hub_pairs(members, hubs, threshold), sets, threshold))
+        else:
+            links = saved(hub_links(members, sets, hubs, threshold))
+            if not links.isEmpty():
+                labels = connected_components(links.union(labels))
+        members, hubs = unsettled(members, labels, hubs), NEXT_HUBS
     named = classes.select("set_key", "id")
     if labels is None:
         named = named.withColumnRenamed("id", "component")
