@@ -13,6 +13,7 @@ from aislewise.plans.generate import generate_chunk, strides
 from aislewise.plans.loading import LoadFailed, load_files, load_lenient, read_loaded, resume_load
 from aislewise.plans.pipeline import export_chunks
 from aislewise.plans.quality import check_primary_keys
+from aislewise.sources import files
 from aislewise.sources.chunks import combine, split
 from aislewise.sources.delimited import read_strict
 from aislewise.sources.jdbc import EMBEDDED_DRIVER, bulk_load, read_table
@@ -203,3 +204,13 @@ def test_replicas_from_config_give_single_source_answer(spark, odd_dir, scratch_
     placement = {"store_sales": "database", "store_returns": "files", "store": "files", "date_dim": "parquet"}
     spread = federated(spark, replicas, placement)
     assert _same(return_lag_buckets(spread), return_lag_buckets(wh))
+
+
+def test_many_files_are_moved_in_one_call(spark, scratch_dir):
+    """Folders that are missing are made; a file that can't be moved is an error."""
+    for i in range(3):
+        files.create_text(spark, f"{scratch_dir}/from/{i}", str(i))
+    files.rename_all(spark, [(f"{scratch_dir}/from/{i}", f"{scratch_dir}/to/{i % 2}/{i}") for i in range(3)])
+    assert [files.read_text(spark, f"{scratch_dir}/to/{i % 2}/{i}") for i in range(3)] == ["0", "1", "2"]
+    with pytest.raises(Exception):
+        files.rename_all(spark, [(f"{scratch_dir}/from/0", f"{scratch_dir}/to/0/0")])
