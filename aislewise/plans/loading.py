@@ -53,8 +53,7 @@ def create_tables(spark: SparkSession, target: str, names=TABLES) -> None:
 
 
 def _commit_staged(spark: SparkSession, staging: str, dest: str) -> None:
-    for part in files.list_files(spark, staging):
-        files.rename(spark, part, f"{dest}/{part.rsplit('/', 1)[1]}")
+    files.rename_all(spark, [(part, f"{dest}/{part.rsplit('/', 1)[1]}") for part in files.list_files(spark, staging)])
     files.remove_own(spark, staging)
 
 
