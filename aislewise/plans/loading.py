@@ -203,9 +203,8 @@ def resume_load(spark: SparkSession, root: str, target: str, layout: str = "chun
                                      r"[^A-Za-z0-9_.-]", "_")
             (read_strict(spark, name, pending).withColumn("src", keyed)
              .write.partitionBy("src").mode("overwrite").parquet(staging))
-            for folder in files.list_dirs(spark, staging):
-                key = folder.rsplit("/src=", 1)[1]
-                files.rename(spark, folder, f"{target}/{name}/src={key}")
+            files.rename_all(spark, [(folder, f"{target}/{name}/src={folder.rsplit('/src=', 1)[1]}")
+                                     for folder in files.list_dirs(spark, staging)])
             files.remove_own(spark, staging)
         rows = read_loaded(spark, target, name).count() if committed_files(spark, target, name) else 0
         return name, len(pending), len(done), rows
