@@ -29,6 +29,21 @@ def differing_rows(ours: DataFrame, theirs: DataFrame) -> DataFrame:
             .agg(F.sum("a").cast("bigint").alias("ours"), F.sum("b").cast("bigint").alias("theirs")).where("ours <> theirs"))
 
 
+#: Numbers of 64 bits in the bitmap that preselects rows.
+WORDS = 2**20
+
+
+def marked(df: DataFrame, digests: DataFrame) -> DataFrame:
+    """``df`` (with ``_h1``) and whether a row may be among ``digests``.  A
+    bitmap of at most a million numbers tells, whatever the size of the tables,
+    so most other rows need not be shuffled to find out."""
+    word = F.pmod(F.shiftright("_h1", 6), F.lit(WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, cast(_h1 & 63 as int))")
+    bits = digests.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (df.withColumn("_word", word).join(F.broadcast(bits), "_word", "left")
+            .withColumn("_maybe", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits"))
+
+
 def repair_replica(warehouse: Warehouse, replica: Warehouse, tables: list[str], store: TableStore | None = None) -> DataFrame:
     """Compare each of ``tables`` as a collection of whole rows, in which
     repeats count and NULL equals NULL, and repair the replica.
@@ -45,12 +60,15 @@ def repair_replica(warehouse: Warehouse, replica: Warehouse, tables: list[str],
         ours = warehouse.table(name)
         theirs = replica.table(name).select(ours.columns)
         differing = saved(differing_rows(ours, theirs))
-        keyed = lambda df: df.withColumns(dict(zip(("_h1", "_h2"), row_digest(df))))
         digests, key = broadcast_if_small(differing.select("_h1", "_h2")), ["_h1", "_h2"]
-        right = keyed(ours).join(digests, key, "left_semi").drop(*key)
-        repaired = keyed(theirs).join(digests, key, "left_anti").drop(*key).union(right)
+        ours_marked, theirs_marked = (marked(df.withColumns(dict(zip(key, row_digest(df)))), digests) for df in (ours, theirs))
+        maybe = lambda df: df.where("_maybe").drop("_maybe")
+        right = maybe(ours_marked).join(digests, key, "left_semi").select(ours.columns)
+        repaired = (theirs_marked.where("not _maybe").select(ours.columns)
+                    .union(maybe(theirs_marked).join(digests, key, "left_anti").select(ours.columns)).union(right))
         side = F.when(F.col("ours") > F.col("theirs"), "missing").otherwise("surplus")
-        rows = keyed(ours).union(keyed(theirs)).join(digests, key, "left_semi").dropDuplicates(key).join(differing, key)
+        rows = (maybe(ours_marked).unionByName(maybe(theirs_marked)).join(digests, key, "left_semi")
+                .dropDuplicates(key).join(differing, key))
         found = rows.select(*ours.columns, side.alias("side"), F.abs(F.col("ours") - F.col("theirs")).alias("copies"))
         counts = (differing.agg(F.coalesce(F.sum(F.greatest(F.col("ours") - F.col("theirs"), F.lit(0))), F.lit(0)).alias("missing"),
                                 F.coalesce(F.sum(F.greatest(F.col("theirs") - F.col("ours"), F.lit(0))), F.lit(0)).alias("surplus"))

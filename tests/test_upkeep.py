@@ -171,3 +171,12 @@ def test_repaired_replica_has_no_difference(spark, scratch_dir):
     assert found == {(1, None, "missing", 1), (2, "a", "missing", 1), (2, "a ", "surplus", 1), (3, "b", "surplus", 1)}
     again = replication.repair_replica(warehouse, stored_warehouse(spark, None, store), ["t", "e"])
     assert all(r.missing == r.surplus == 0 for r in again.collect())
+
+
+def test_repair_moves_only_rows_that_may_differ(spark):
+    """All differing rows are marked for the comparison, and few of the others."""
+    rows = spark.range(20_000).withColumn("_h1", F.xxhash64("id"))
+    got = replication.marked(rows, rows.where("id % 100 = 0").select("_h1"))
+    assert got.count() == 20_000
+    assert got.where("_maybe and id % 100 = 0").count() == 200
+    assert got.where("_maybe and id % 100 <> 0").count() < 20
