@@ -26,9 +26,9 @@ DISCOUNT = 0.75
 EXCESS, ERRORS = 1.5, 6.0
 BLOCK_CHARACTERS = 1_000_000
 #: Characters whose chances are held at once: a few hundred bytes for each.
-STEP_CHARACTERS = 250_000
+STEP_CHARACTERS = 25_000
 #: Words remembered by a task while it judges texts.
-MOST_WORDS = 400_000
+MOST_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BASE = np.uint64(0x100000001B3)

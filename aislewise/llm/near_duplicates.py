@@ -39,6 +39,8 @@ MANTISSA_BITS = 10
 BAND_ROWS = 4
 #: Hubs of a bucket in the first round, and in each round after it.
 HUBS, NEXT_HUBS = 4, 4096
+#: Rows with shingle sets that are taken up at once; each may need ten times its size.
+STEP_ROWS = 2500
 #: Bits of the bitmap that preselects texts for the exact comparison (8 MB).
 MARKS = 2**26
 
@@ -134,6 +136,12 @@ def band_keys(classes: DataFrame) -> DataFrame:
     return classes.select("key", "id", "registers").mapInArrow(run, "bucket long, key long, id long")
 
 
+def _steps(batches) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, a few at a time."""
+    for batch in batches:
+        yield from (batch.slice(i, STEP_ROWS) for i in range(0, batch.num_rows, STEP_ROWS))
+
+
 def _buckets(batches, hubs: int):
     """Walk through members ordered by bucket: the rows, where each bucket
     starts among them, and how many leading rows were seen before.  Only the
@@ -204,7 +212,7 @@ def hub_links(members: DataFrame, sets: DataFrame, hubs: int, threshold: float)
     percent = round(threshold * 10_000)
 
     def run(batches):
-        for rows, starts, seen in _buckets(batches, hubs):
+        for rows, starts, seen in _buckets(_steps(batches), hubs):
             _, _, id_, n, shared, component = (rows.column(i).to_numpy() for i in range(len(MEMBER)))
             component, links = component.copy(), []
             words = np.unique(np.frombuffer(b"".join(rows.column(len(MEMBER)).to_pylist()), np.uint64), return_inverse=True)[1]
@@ -280,7 +288,7 @@ def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
 
     def run(batches):
         marks = sent.value
-        for batch in batches:
+        for batch in _steps(batches):
             mark = batch.column(1).to_numpy()
             batch = batch.filter(pa.array((marks[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
             sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]

@@ -14,6 +14,7 @@ from aislewise.llm.language import fit_languages, identify_languages
 from aislewise.llm.near_duplicates import near_duplicates
 from aislewise.llm.packing import pack_documents
 from aislewise.llm.phrase_index import contaminated_documents
+from aislewise.llm.saved import saved
 from aislewise.llm.secrets import find_secrets, masked_text
 from aislewise.llm.tokens import tokenizer_path
 from aislewise.sources.files import work_dir
@@ -21,10 +22,9 @@ from aislewise.sources.files import work_dir
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a ``row_key`` of its own for every row, stored so that the
-    keys stay.  A ``doc_id`` may be null or repeated with another text."""
-    path = work_dir(spark, "numbered") + "/documents"
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    keys stay, until the stage is done.  A ``doc_id`` may be null or repeated
+    with another text."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

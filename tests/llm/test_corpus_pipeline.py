@@ -2,6 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from aislewise.llm import near_duplicates
+from aislewise.session import checkpoint_root
+from aislewise.sources import files
 from corpus_pipeline import drop_benchmark_texts, drop_near_duplicates
 
 
@@ -20,3 +26,16 @@ def test_rows_without_an_own_id_are_judged_by_their_texts(spark, scratch_dir):
     spark.createDataFrame([("q", _text(2))], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     got = drop_benchmark_texts(spark, docs, scratch_dir).collect()
     assert sorted(r.text or "" for r in got) == sorted(t or "" for _, t in rows if t != _text(2))
+
+
+def test_numbered_rows_leave_no_copy_of_the_texts(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, _text(1)), (2, _text(1)), (3, _text(2))], "doc_id long, text string")
+    assert drop_near_duplicates(spark, docs, scratch_dir).count() == 2
+    assert not files.exists(spark, f"{checkpoint_root(spark)}/aislewise/numbered")
+
+
+def test_rows_with_shingle_sets_are_taken_up_in_steps():
+    batches = [pa.RecordBatch.from_arrays([pa.array(np.arange(n))], ["id"]) for n in (0, 7_001, 3)]
+    steps = list(near_duplicates._steps(batches))
+    assert max(s.num_rows for s in steps) <= near_duplicates.STEP_ROWS
+    assert np.concatenate([s.column(0).to_numpy() for s in steps]).tolist() == [*range(7_001), *range(3)]
