@@ -283,14 +283,18 @@ def marked_ids(ids: DataFrame) -> np.ndarray:
     return marks
 
 
+def is_marked(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each place ``at`` of a bitmap is marked."""
+    return (marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 def class_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """The shingle sets of ``classes`` (``key``, ``id``): ``key``, size ``n``, ``shingles``."""
 
     def run(batches):
         marks = sent.value
         for batch in _steps(batches):
-            mark = batch.column(1).to_numpy()
-            batch = batch.filter(pa.array((marks[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(is_marked(marks, batch.column(1).to_numpy())))
             sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([set_key(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),

@@ -8,7 +8,7 @@ import pyarrow as pa
 from aislewise.llm import near_duplicates
 from aislewise.session import checkpoint_root
 from aislewise.sources import files
-from corpus_pipeline import drop_benchmark_texts, drop_near_duplicates
+from corpus_pipeline import drop_benchmark_texts, drop_near_duplicates, numbered, without
 
 
 def _text(seed):
@@ -34,6 +34,23 @@ def test_numbered_rows_leave_no_copy_of_the_texts(spark, scratch_dir):
     assert not files.exists(spark, f"{checkpoint_root(spark)}/aislewise/numbered")
 
 
+def test_rows_of_a_stored_table_are_told_apart_without_a_copy_of_it(spark, scratch_dir):
+    rows = [(i % 3 or None, _text(i % 40)) for i in range(2_000)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    before = files.size_of(spark, checkpoint_root(spark)) if files.exists(spark, checkpoint_root(spark)) else 0
+    keyed = numbered(docs)
+    assert files.size_of(spark, checkpoint_root(spark)) - before < 100_000 < sum(len(t) for _, t in rows)
+    keys = {r.row_key: r.text for r in keyed.collect()}
+    assert len(keys) == len(rows) and keys == {r.row_key: r.text for r in keyed.repartition(3).collect()}
+
+    dropped = sorted(keys)[::7]
+    left = without(keyed, spark.createDataFrame([(k,) for k in dropped], "id long")).collect()
+    assert sorted(r.row_key for r in left) == sorted(set(keys) - set(dropped))
+    got = drop_near_duplicates(spark, docs, scratch_dir)
+    assert got.columns == docs.columns and sorted(r.text for r in got.collect()) == sorted(map(_text, range(40)))
+
+
 def test_rows_with_shingle_sets_are_taken_up_in_steps():
     batches = [pa.RecordBatch.from_arrays([pa.array(np.arange(n))], ["id"]) for n in (0, 7_001, 3)]
     steps = list(near_duplicates._steps(batches))
