@@ -67,6 +67,17 @@ def test_combine_then_split_keeps_every_line(spark, exported, scratch_dir):
         assert all(open(p, "rb").read().count(b"\n") == 300 for p in parts[:-1])
 
 
+def test_parts_are_joined_side_by_side(spark, scratch_dir):
+    lines = [f"{i}|{'x' * (i % 50)}" for i in range(5_000)]
+    spark.createDataFrame([(x,) for x in lines], "value string").repartition(7).write.text(f"{scratch_dir}/parts")
+    parts = files.list_files(spark, f"{scratch_dir}/parts")
+    assert len(parts) == 7
+    whole = b"".join(open(p.removeprefix("file:"), "rb").read() for p in parts)
+    assert files.join_on_disk(spark, f"{scratch_dir}/whole.dat", parts)
+    assert open(f"{scratch_dir}/whole.dat", "rb").read() == whole
+    assert spark.read.text(f"{scratch_dir}/whole.dat").count() == len(lines)
+
+
 def test_strict_load_fails_only_the_bad_table(spark, exported, scratch_dir):
     wh, _, root = exported
     bad = sorted(glob.glob(f"{root}/chunk_*/store_[0-9]*_[0-9]*.dat"))[0]
