@@ -29,7 +29,7 @@ from aislewise.schema import FACT_DATE_KEYS, TABLES, table
 from aislewise.session import run_concurrently
 from aislewise.sources import files
 from aislewise.sources.chunks import table_files
-from aislewise.sources.delimited import numbered_lines, parse_fields, read_strict
+from aislewise.sources.delimited import parse_rest, placed_lines, read_fields, read_strict, with_line_numbers
 from aislewise.sources.warehouse import Warehouse
 
 LOAD_REPORT = "table_name string, status string, files int, rows_loaded bigint, seconds double"
@@ -108,26 +108,28 @@ def load_lenient(spark: SparkSession, root: str, target: str, rejects: str, layo
 
     Loaded tables go to ``target/<table>`` and rejected lines to
     ``rejects/<table>`` (file_name, line_number, raw_line), both Parquet.
+    Lines are parsed where they are read; only malformed ones are shuffled, to
+    get their numbers.
     """
     def one(name):
         paths = table_files(spark, root, name, layout)
         if not paths:
             return name, 0, 0, 0
-        parsed = parse_fields(numbered_lines(spark, paths), table(name))
-        parsed.persist()
+        read = read_fields(placed_lines(spark, paths), table(name)).persist()
         try:
+            parsed = parse_rest(read, table(name))
             seen = Observation(f"lenient_{name}_{uuid.uuid4().hex}")
             (parsed.observe(seen, F.count(F.lit(1)).alias("lines"),
                             F.count(F.when(F.col("_malformed"), 1)).alias("bad"))
              .select(*table(name).column_names)
              .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}"))
-            (parsed.where(F.col("_malformed"))
+            (with_line_numbers(parsed.where("_malformed").select("value", "file_path", "block_start", "pos"), read)
              .select(F.col("file_path").alias("file_name"), "line_number", F.col("value").alias("raw_line"))
              .write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/{name}"))
             lines = int(seen.get["lines"])
             return name, lines, lines, int(seen.get["bad"])
         finally:
-            parsed.unpersist()
+            read.unpersist()
 
     return spark.createDataFrame(run_concurrently(one, names), LENIENT_REPORT)
 

@@ -13,9 +13,10 @@ from aislewise.plans.generate import generate_chunk, strides
 from aislewise.plans.loading import LoadFailed, load_files, load_lenient, read_loaded, resume_load
 from aislewise.plans.pipeline import export_chunks
 from aislewise.plans.quality import check_primary_keys
+from aislewise.schema import table
 from aislewise.sources import files
-from aislewise.sources.chunks import combine, split
-from aislewise.sources.delimited import read_strict
+from aislewise.sources.chunks import combine, split, table_files
+from aislewise.sources.delimited import numbered_lines, parse_fields, placed_lines, read_strict
 from aislewise.sources.jdbc import EMBEDDED_DRIVER, bulk_load, read_table
 from aislewise.sources.warehouse import Warehouse
 
@@ -121,6 +122,32 @@ def test_lenient_load_quarantines_malformed_lines(spark, exported, scratch_dir):
     assert quoted == 1
 
 
+def test_lenient_load_parses_odd_lines_as_field_by_field(spark, odd_dir, scratch_dir):
+    # Lines made up for this test: blank, padded, too long and damaged ones.
+    t = table("inventory")
+    good = [f"{d}|{i}|1|{d * i}" for d in range(1, 40) for i in range(1, 30)]
+    odd = ["", " ", " 5|6|1|7", "5|6|1|", "5|6|1", "5|6|1|x", "|||", "5|6|1|7" + "|" * 25_000, "5|6|1|7|"]
+    lines = good + odd
+    for k in range(40):  # more files than Spark lists without a job
+        os.makedirs(f"{scratch_dir}/in/chunk_{k % 3 + 1}", exist_ok=True)
+        with open(f"{scratch_dir}/in/chunk_{k % 3 + 1}/inventory_{k % 3 + 1}_{k + 1}.dat", "w") as f:
+            f.write("".join(f"{x}\n" for x in lines[k::40]))
+    jobs = spark.sparkContext.statusTracker()
+    paths = table_files(spark, f"{scratch_dir}/in", "inventory")
+    before = len(jobs.getJobIdsForGroup(None))
+    source = placed_lines(spark, paths)
+    assert len(jobs.getJobIdsForGroup(None)) == before and len(paths) == 40
+    assert numbered_lines(spark, paths[:35]).count() == sum(len(open(p.removeprefix("file:")).readlines()) for p in paths[:35])
+
+    report = load_lenient(spark, f"{scratch_dir}/in", f"{scratch_dir}/t", f"{scratch_dir}/r", names=["inventory"]).first()
+    want = parse_fields(source, t)
+    assert report.lines_read == report.rows_loaded == len(lines)
+    assert report.lines_rejected == want.where("_malformed").count() == 6
+    assert _same(spark.read.parquet(f"{scratch_dir}/t/inventory"), want.select(*t.column_names))
+    for r in spark.read.parquet(f"{scratch_dir}/r/inventory").collect():
+        assert open(r.file_name.removeprefix("file:")).read().split("\n")[r.line_number - 1] == r.raw_line
+
+
 def test_resume_load_commits_each_file_once(spark, exported, scratch_dir):
     wh, _, root = exported
     target = f"{scratch_dir}/resumed"
